@@ -77,14 +77,24 @@ def rating_update_deltas_df(updates: DataFrame) -> DataFrame:
     """Each distinct valid update with the same title's previous update and changes.
 
     A title's updates are split by UTC day, so even the hottest title is spread over
-    many window partitions. Within a day the previous update comes from ``lag``; the
+    many window partitions, and the feed is shuffled once. Within a (title, day)
+    partition the updates are ordered by every column, so an exact repeat sits right
+    after its twin and is dropped there; the previous update comes from ``lag``. The
     first update of a day takes the last update of the title's previous non-empty
     day, found from a per-(title, day) aggregate that is far smaller than the feed.
     """
-    v = distinct_valid_updates(updates).withColumn("_day", F.to_date("dump_time"))
+    v = valid_updates(updates).withColumn("_day", F.to_date("dump_time"))
     order = [F.col("dump_time"), F.col("num_votes"), F.col("average_rating")]
     in_day = Window.partitionBy("tconst", "_day").orderBy(*order)
-    v = v.withColumns(
+    same_as_before = (
+        (F.lag("dump_time").over(in_day) == F.col("dump_time"))
+        & (F.lag("num_votes").over(in_day) == F.col("num_votes"))
+        & (F.lag("average_rating").over(in_day) == F.col("average_rating"))
+    )
+    distinct = v.withColumn("_repeat", F.coalesce(same_as_before, F.lit(False))).where(
+        ~F.col("_repeat")
+    )
+    distinct = distinct.withColumns(
         {
             "_prev_votes": F.lag("num_votes").over(in_day),
             "_prev_rating": F.lag("average_rating").over(in_day),
@@ -96,7 +106,7 @@ def rating_update_deltas_df(updates: DataFrame) -> DataFrame:
     carry = day_last.select(
         "tconst", "_day", F.lag("_last").over(by_day).alias("_carry")
     )
-    out = v.join(carry, ["tconst", "_day"], "left")
+    out = distinct.join(carry, ["tconst", "_day"], "left")
     prev_votes = F.when(F.col("_first"), F.col("_carry.num_votes")).otherwise(F.col("_prev_votes"))
     prev_rating = F.when(F.col("_first"), F.col("_carry.average_rating")).otherwise(
         F.col("_prev_rating")
