@@ -105,13 +105,13 @@ def test_impute_rows_stand_alone(spark):
     assert got == want
 
 
-def test_reference_formulation_multiplies_repeated_keys(spark):
+def test_join_back_formulation_multiplies_repeated_keys(spark):
     rows = [("t1", 1, "x", "US", "en", True), ("t1", 2, "y", "US", None, False),
             ("t1", 2, "z", "US", None, False), ("t2", None, "w", "US", None, False)]
     base = spark.createDataFrame(
         rows, "title_id STRING, ordering INT, title STRING, region STRING, language STRING, "
               "is_original_title BOOLEAN")
-    parity = akas.reference_parity_akas_df(base)
+    parity = akas.join_back_language_repair_df(base)
     assert parity.count() == 1 + 4
     assert impute_by_group_mode(base, ["region"], "language").count() == 4
 
