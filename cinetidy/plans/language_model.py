@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cinetidy.plans.cleaning import akas_base
 from cinetidy.sources.tables import read_raw
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 def title_tokens(title: Column, region: Column) -> Column:
