@@ -127,3 +127,40 @@ def join_back(
         part = df[left] == patch[right]
         cond = part if cond is None else cond & part
     return df.join(patch, on=cond, how="left_outer")
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows (so at most 1 / min_share keys).
+
+    One count of the table sets the threshold; the keys come from a partial
+    aggregation, and their number is bounded by construction.
+    """
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    threshold = max(1, int(df.count() * min_share))
+    counts = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= F.lit(threshold)).select(*keys)
+
+
+def skew_split_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    min_share: float = 0.001,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Equi-join that sends the left side's hot keys through a map-side join.
+
+    Keys holding at least ``min_share`` of the left rows are split off: their left
+    rows join a broadcast of the matching right rows (a bounded set when the right
+    side has one row per key), so no task receives a hot key's rows; all other rows
+    take an ordinary shuffle join. The union is exactly the plain join.
+    """
+    hot = bounded_broadcast(hot_keys(left, keys, min_share), max_broadcast_rows)
+    left_hot = left.join(hot, list(keys), "left_semi")
+    left_cold = left.join(hot, list(keys), "left_anti")
+    right_hot = bounded_broadcast(right.join(hot, list(keys), "left_semi"), max_broadcast_rows)
+    cold = left_cold.join(right, list(keys), how)
+    return left_hot.join(right_hot, list(keys), how).unionByName(cold)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetidy.functions.columns import NOT_STATED, list_items
-from cinetidy.operators.groups import dedupe
+from cinetidy.operators.groups import dedupe, skew_split_join
 from cinetidy.operators.rows import preview
 from cinetidy.plans.cleaning import cleaned
 from cinetidy.sources.tables import read_raw
@@ -33,7 +33,8 @@ def known_for_titles_resolved_df(people: DataFrame, basics: DataFrame) -> DataFr
         .distinct()
     )
     titles = basics.select("tconst", "primary_title", "start_year")
-    return refs.join(titles, "tconst", "left").select(
+    # Lists point at a few very popular titles; those keys join map-side.
+    return skew_split_join(refs, titles, ["tconst"], "left").select(
         "nconst", "tconst", "primary_title", "start_year"
     )
 

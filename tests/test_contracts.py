@@ -223,3 +223,16 @@ def test_language_repair_joins_map_side(spark, data_root):
     plan = _physical(cleaning.cleaned(spark, f"{data_root}/sf0.001", "title_akas"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "EvalPython" not in plan
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from cinetidy.operators.groups import skew_split_join
+
+    left = spark.createDataFrame(
+        [("hot", i) for i in range(50)] + [("warm", 1), ("cold", 2), (None, 3), ("gone", 4)],
+        "k STRING, v INT")
+    right = spark.createDataFrame([("hot", "H"), ("warm", "W"), ("cold", "C")], "k STRING, name STRING")
+    for how in ("left", "inner"):
+        split = skew_split_join(left, right, ["k"], how, min_share=0.1)
+        plain = left.join(right, ["k"], how)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
