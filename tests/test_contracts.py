@@ -236,3 +236,15 @@ def test_skew_split_join_equals_plain_join(spark):
         split = skew_split_join(left, right, ["k"], how, min_share=0.1)
         plain = left.join(right, ["k"], how)
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_skewed_counts_aggregate_before_shuffling(spark, data_root):
+    plan = _physical(people.person_credit_counts(spark, f"{data_root}/sf0.001"))
+    assert "partial_count" in plan and "EvalPython" not in plan
+
+
+def test_top_values_are_limited_per_task(spark, data_root):
+    from cinetidy.plans import quality
+
+    plan = quality.top_key_shares(spark, f"{data_root}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
