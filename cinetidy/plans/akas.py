@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from cinetidy.operators import rows as orows
 from cinetidy.operators.groups import (
     DEFAULT_MAX_BROADCAST_ROWS,
+    bounded_broadcast,
     group_counts,
     group_top_ties,
     join_back,
     lookup_join,
-    with_group_max,
 )
 from cinetidy.operators.missing import impute_by_group_mode
 from cinetidy.plans.cleaning import akas_base, clean_title_akas_df, region_language_lookup
@@ -184,29 +184,40 @@ def fill_region_from_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_region_from_language_df(akas_base(_raw(spark, data_dir)))
 
 
-def impute_fixpoint_df(base: DataFrame, max_rounds: int = 50) -> DataFrame:
+def impute_fixpoint_df(base: DataFrame) -> DataFrame:
     """Alternate language-from-region and region-from-language fills until a round
     fills nothing. Each half-round votes with the rows as they stand at its start.
 
-    Every round ends with a reliable checkpoint (lineage stays one round long and a
-    lost executor recomputes at most one round) and one small count of the values
-    still missing; the loop stops when that count stops falling.
+    What a row is filled with depends only on its region and language, so the rounds
+    run on one counted row per (region, language) pair; the table itself is only
+    counted once and joined once with the final pairs. Every round but the last fills
+    a pair, so the loop ends.
     """
     shared_dir(base.sparkSession)
+
+    def filled(pairs: DataFrame, key: str, value: str) -> DataFrame:
+        votes = pairs.where(F.col(key).isNotNull() & F.col(value).isNotNull())
+        votes = votes.groupBy(key, value).agg(F.sum("n").alias("n"))
+        best = votes.groupBy(key).agg(F.min(F.struct(-F.col("n"), value))[value].alias("_fill"))
+        return pairs.join(best, key, "left").withColumn(value, F.coalesce(value, "_fill")).drop("_fill")
+
     missing = F.count_if(F.col("region").isNull()) + F.count_if(F.col("language").isNull())
-    cur = base.select(*AKAS_COLUMNS).checkpoint(eager=True)
-    left = cur.agg(missing.alias("m")).first()["m"]
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
-        step = impute_by_group_mode(cur, ["region"], "language")
-        step = impute_by_group_mode(step, ["language"], "region")
-        cur = step.checkpoint(eager=True)
-        now = cur.agg(missing.alias("m")).first()["m"]
-        if now == left:
-            break
-        left = now
-    return cur.withColumn("rounds", F.lit(rounds).cast("int"))
+    pairs = (
+        base.groupBy("region", "language").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_region", F.col("region")).withColumn("_language", F.col("language"))
+        .checkpoint(eager=True)
+    )
+    left, now, rounds = None, pairs.agg(missing.alias("m")).first()["m"], 0
+    while now != left:
+        pairs = filled(filled(pairs, "region", "language"), "language", "region").checkpoint(eager=True)
+        left, now, rounds = now, pairs.agg(missing.alias("m")).first()["m"], rounds + 1
+    final = bounded_broadcast(pairs.select("_region", "_language", F.col("region").alias("_r"), F.col("language").alias("_l")))
+    same = base["region"].eqNullSafe(final["_region"]) & base["language"].eqNullSafe(final["_language"])
+    return (
+        base.join(final, same, "left")
+        .withColumn("region", F.col("_r")).withColumn("language", F.col("_l"))
+        .select(*AKAS_COLUMNS, F.lit(rounds).cast("int").alias("rounds"))
+    )
 
 
 def impute_region_language_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,35 +225,21 @@ def impute_region_language_fixpoint(spark: SparkSession, data_dir: str) -> DataF
 
 
 def join_back_language_repair_df(base: DataFrame) -> DataFrame:
-    """The original formulation of the language repair, kept for migration checks.
+    """The language repair as a patch table joined back by row key, for migration checks.
 
-    Recipients (region set, language missing) are joined to the region lookup and
-    the result is joined back to every base row on (title_id, ordering). A key held
-    by several recipients multiplies the matching base rows, and a recipient with a
-    null title_id or ordering never matches and is then dropped, exactly as that
-    formulation does. Ties in the lookup go to the smallest language.
+    The patch holds a (title, position) and the region's usual language for every row
+    that lacks one. Rows take the patch of their key, so a key with several patches
+    gives several rows, and a row without a full key finds no patch and is dropped.
     """
-    counts = group_counts(_donors(base), ["region", "language"], "count")
-    top = with_group_max(counts, ["region"], "count", "max_count_by_region").where(
-        F.col("count") == F.col("max_count_by_region")
-    )
-    top = top.groupBy("region").agg(F.min("language").alias("language"))
-    recipients = orows.filter_null_pattern(base, present=["region"], missing=["language"])
-    patched = recipients.drop("language").join(top, "region", "left").select(
-        F.col("title_id").alias("title_id_new"),
-        F.col("ordering").alias("ordering_new"),
-        F.col("language").alias("language_new"),
-    )
-    joined = join_back(
-        base, patched, [("title_id", "title_id_new"), ("ordering", "ordering_new")]
+    usual = region_language_lookup(base).select("region", F.col("language").alias("usual_language"))
+    lacking = orows.filter_null_pattern(base, present=["region"], missing=["language"])
+    patch = lookup_join(lacking.select("region", "title_id", "ordering"), usual, ["region"]).select(
+        F.col("title_id").alias("_title"), F.col("ordering").alias("_position"), "usual_language"
     )
-    out = joined.withColumn(
-        "language",
-        F.when(F.col("language").isNull(), F.col("language_new")).otherwise(
-            F.col("language")
-        ),
+    repaired = join_back(base, patch, [("title_id", "_title"), ("ordering", "_position")]).withColumn(
+        "language", F.coalesce("language", "usual_language")
     )
-    return orows.drop_nulls(out, ["language"]).select(*AKAS_COLUMNS)
+    return orows.drop_nulls(repaired, ["language"]).select(*AKAS_COLUMNS)
 
 
 def join_back_language_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from cinetidy.functions.columns import NOT_STATED
 from cinetidy.operators import columns as oc
 from cinetidy.operators import rows as orows
 from cinetidy.operators.groups import DEFAULT_MAX_BROADCAST_ROWS, group_mode
 from cinetidy.operators.missing import fill_nulls, impute_by_group_mode
 from cinetidy.plans.schemas import CLEAN_SCHEMAS
+from cinetidy.session import new_run_dir
 from cinetidy.sources.tables import read_raw
+from cinetidy.sources.tsv import load_or_build
 
 # Placeholder for unknown season and episode numbers.
 UNKNOWN_NUMBER = -1
@@ -118,32 +119,42 @@ def cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return CLEANERS[name](read_raw(spark, data_dir, name))
 
 
-def clean_name_basics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir, "name_basics")
+def saved_clean(spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None) -> DataFrame:
+    """Read a cleaned table from its saved copy under ``out_dir``, or clean and save it.
+
+    Without ``out_dir`` the copy goes to a new folder under the shared folder. Only a copy
+    that was completely written is reused.
+    """
+    folder = f"{(out_dir or new_run_dir(spark, 'cleaned')).rstrip('/')}/{name}"
+    return load_or_build(spark, folder, CLEAN_SCHEMAS[name], lambda: cleaned(spark, data_dir, name))[0]
+
+
+def clean_name_basics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return saved_clean(spark, data_dir, "name_basics", out_dir)
 
 
-def clean_title_akas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir, "title_akas")
+def clean_title_akas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return saved_clean(spark, data_dir, "title_akas", out_dir)
 
 
-def clean_title_basics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir, "title_basics")
+def clean_title_basics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return saved_clean(spark, data_dir, "title_basics", out_dir)
 
 
-def clean_title_episode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir, "title_episode")
+def clean_title_episode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return saved_clean(spark, data_dir, "title_episode", out_dir)
 
 
-def clean_title_principals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir, "title_principals")
+def clean_title_principals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return saved_clean(spark, data_dir, "title_principals", out_dir)
 
 
-def clean_title_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir, "title_ratings")
+def clean_title_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return saved_clean(spark, data_dir, "title_ratings", out_dir)
 
 
-def clean_title_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(spark, data_dir, "title_crew")
+def clean_title_crew(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return saved_clean(spark, data_dir, "title_crew", out_dir)
 
 
 def distinct_people(spark: SparkSession, data_dir: str) -> DataFrame:

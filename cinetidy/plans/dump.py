@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cinetidy.functions.columns import is_int32_text, parse_int32
 from cinetidy.plans.schemas import RAW_SCHEMAS
+from cinetidy.session import new_run_dir
 from cinetidy.sources.tables import read_raw
 from cinetidy.sources.tsv import NULL_TOKEN
 
@@ -109,9 +110,16 @@ def parse_basics_dump_unquoted(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_dump_lines(read_raw(spark, data_dir, "basics_lines"), quoted=False)
 
 
-def validate_basics_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem of every dump line, one row per (line, problem)."""
-    return dump_problems(read_raw(spark, data_dir, "basics_lines"))
+def validate_basics_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write good lines, parsed, to ``good`` and all others, whole, to ``quarantine`` under
+    ``out_dir`` (by default a new folder under the shared folder). Returns every problem
+    of every quarantined line, one row per (line, problem)."""
+    out_dir = out_dir or new_run_dir(spark, "validated-dump")
+    good, quarantine = split_good_and_bad(read_raw(spark, data_dir, "basics_lines"))
+    good.write.parquet(f"{out_dir}/good")
+    quarantine.write.parquet(f"{out_dir}/quarantine")
+    kept = spark.read.schema(quarantine.schema).parquet(f"{out_dir}/quarantine")
+    return kept.select("file", "line_no", F.explode("problems").alias("problem"))
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -104,8 +104,9 @@ def cleaned_column_completeness(spark: SparkSession, data_dir: str) -> DataFrame
 def duplicate_key_report_df(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
     """Null keys, distinct keys, repeated keys and exact repeated rows of one table.
 
-    Three partial aggregations (rows, keys, whole rows) combined by a union and a
-    final sum, so no group of rows is ever gathered in one task.
+    Rows can only repeat exactly where their key repeats or is null, so keys are counted
+    first and whole rows are compared only there. All counts are partial aggregations,
+    so no group of rows is ever gathered in one task.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     zero = F.lit(0).cast("bigint")
@@ -113,19 +114,21 @@ def duplicate_key_report_df(df: DataFrame, table_name: str, keys: list[str]) ->
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(any_null).alias("n_null_key"),
     ).select("n_rows", "n_null_key", zero.alias("n_keys"), zero.alias("n_repeated_keys"),
-             zero.alias("n_distinct_rows"))
+             zero.alias("n_exact_repeats"))
     per_key = df.where(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
     key_stats = per_key.agg(
         F.count(F.lit(1)).alias("n_keys"), F.count_if(F.col("_c") >= 2).alias("n_repeated_keys")
     ).select(zero.alias("n_rows"), zero.alias("n_null_key"), "n_keys", "n_repeated_keys",
-             zero.alias("n_distinct_rows"))
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.count(F.lit(1)).alias("n_distinct_rows")
+             zero.alias("n_exact_repeats"))
+    repeated = per_key.where("_c >= 2").select(*keys)
+    suspects = df.where(any_null).unionByName(df.join(repeated, keys, "left_semi"))
+    distinct_rows = suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).agg(
+        F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("n_exact_repeats")
     ).select(zero.alias("n_rows"), zero.alias("n_null_key"), zero.alias("n_keys"),
-             zero.alias("n_repeated_keys"), "n_distinct_rows")
+             zero.alias("n_repeated_keys"), "n_exact_repeats")
     combined = totals.unionByName(key_stats).unionByName(distinct_rows).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in
-          ("n_rows", "n_null_key", "n_keys", "n_repeated_keys", "n_distinct_rows")]
+          ("n_rows", "n_null_key", "n_keys", "n_repeated_keys", "n_exact_repeats")]
     )
     return combined.select(
         F.lit(table_name).alias("table_name"),
@@ -133,7 +136,7 @@ def duplicate_key_report_df(df: DataFrame, table_name: str, keys: list[str]) ->
         "n_null_key",
         "n_keys",
         "n_repeated_keys",
-        (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_exact_repeats"),
+        "n_exact_repeats",
     )
 
 
@@ -175,11 +178,13 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     joined = counted.join(ids, ["target", "ref"], "left")
     missing = F.col("_hit").isNull()
-    return joined.groupBy("link").agg(
+    found = joined.groupBy("link").agg(
         F.sum("_n").cast("bigint").alias("n_refs"),
-        F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_missing"),
+        F.sum(F.when(missing, F.col("_n"))).cast("bigint").alias("n_missing"),
         F.count_if(missing).alias("n_distinct_missing"),
     )
+    links = spark.createDataFrame([(link,) for link, *_ in REFERENCES], "link string")
+    return links.join(found, "link", "left").fillna(0)
 
 
 def list_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,14 +234,14 @@ def top_key_shares(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataF
     """
     keys = ["table_name", "column_name"]
     counts = _value_counts(spark, data_dir, KEY_COLUMNS)
-    totals = counts.groupBy(*keys).agg(F.sum("n_rows").alias("_total"))
+    totals = row_counts(spark, data_dir).withColumnRenamed("n_rows", "_total")
     w = Window.partitionBy(*keys).orderBy(F.col("n_rows").desc(), F.col("value").asc())
     top = (
         counts.where(F.col("value").isNotNull())
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= top_n)
     )
-    return top.join(bounded_broadcast(totals), keys).select(
+    return top.join(F.broadcast(totals), "table_name").select(
         *keys,
         F.col("rank").cast("int"),
         "value",

@@ -150,7 +150,7 @@ def merge_ratings(base: DataFrame, updates: DataFrame) -> DataFrame:
             )
         ).alias("_l")
     )
-    fresh = distinct_valid_updates(updates).groupBy("tconst").agg(
+    fresh = valid_updates(updates).groupBy("tconst").agg(
         F.max(latest_order()).alias("_l")
     )
     both = base_best.unionByName(fresh).where(F.col("tconst").isNotNull())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from cinetidy.operators.profiling import (
@@ -14,6 +15,7 @@ from cinetidy.operators.profiling import (
     long_values,
     numeric_columns,
 )
+from cinetidy.plans.schemas import CATALOG_TABLES
 from cinetidy.sources.tables import read_raw
 
 # The numeric columns the catalogue's describe and quartile reports cover.
@@ -51,6 +53,21 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(frames)
 
 
+def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, smallest and largest value of every text column, one pass per table."""
+    frames = []
+    for table in CATALOG_TABLES:
+        df = read_raw(spark, data_dir, table)
+        texts = [c for c, kind in df.dtypes if kind == "string"]
+        if texts:
+            wide = df.agg(*(
+                F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n_values"), F.min(c).alias("min"), F.max(c).alias("max")).alias(c)
+                for c in texts
+            ))
+            frames.append(wide.select(F.lit(table).alias("table_name"), F.inline(F.array(*texts))))
+    return _union(frames)
+
+
 def _column_list(spark: SparkSession) -> DataFrame:
     """(table_name, column_name) of every described column: a handful of rows."""
     rows = [(t, c) for t, cols in DESCRIBED_COLUMNS.items() for c in cols]

@@ -8,7 +8,7 @@ group to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetidy.operators.groups import bounded_broadcast, dedupe
@@ -172,6 +172,35 @@ def episode_numbering_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return slots.where(F.col("n_episodes") >= 2)
 
 
+def series_season_gaps_df(episodes: DataFrame) -> DataFrame:
+    """Runs of missing episode numbers below the highest of each season.
+
+    Consecutive known numbers are compared, so a gap of any width costs one row.
+    """
+    known = episodes.where(
+        "parent_tconst is not null and season_number != -1 and episode_number >= 1"
+    ).select("parent_tconst", "season_number", "episode_number").distinct()
+    season = Window.partitionBy("parent_tconst", "season_number")
+    before = F.coalesce(F.lag("episode_number").over(season.orderBy("episode_number")), F.lit(0))
+    return (
+        known.withColumn("first_missing", before + 1)
+        .withColumn("max_episode_number", F.max("episode_number").over(season))
+        .where("first_missing < episode_number")
+        .select(
+            "parent_tconst",
+            "season_number",
+            "first_missing",
+            (F.col("episode_number") - 1).alias("last_missing"),
+            (F.col("episode_number") - F.col("first_missing")).cast("bigint").alias("n_missing"),
+            "max_episode_number",
+        )
+    )
+
+
+def series_season_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_season_gaps_df(cleaned(spark, data_dir, "title_episode"))
+
+
 def title_wide_view_df(
     basics: DataFrame,
     ratings: DataFrame,

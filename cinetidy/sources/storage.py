@@ -78,9 +78,11 @@ def write_batch_once(df, base_dir: str, batch_id: int) -> bool:
     fresh attempt folder beside it. Returns whether anything was written.
     """
     spark = df.sparkSession
-    if batch_id in _batch_folders(spark, base_dir):
+    attempts = f"{base_dir.rstrip('/')}/b-{batch_id:020d}"
+    fs, pattern = _fs_path(spark, f"{attempts}-*/{SUCCESS_MARK}")
+    if fs.globStatus(pattern):
         return False
-    target = f"{base_dir.rstrip('/')}/b-{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+    target = f"{attempts}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
     return True
 

@@ -1,16 +1,16 @@
 """Tab-separated storage of catalogue tables, as the public dumps are published.
 
 Files carry a header and ``\\N`` for null. Outer spaces are kept on both write and
-read, and values holding a tab or quote are quoted, so a cleaned table read back
-equals what was written (a literal ``\\N`` string is the one value that comes back as
-null). List columns are comma-joined on disk and split again on read.
+read, values holding a tab or quote are quoted, and in saved tables backslashes and line
+breaks are written as ``\\\\``, ``\\n`` and ``\\r``, so a table read back equals what was
+written. List columns are comma-joined on disk and split again on read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -31,6 +31,7 @@ def read_tsv(
     schema: StructType,
     null_value: str = NULL_TOKEN,
     quote: str = '"',
+    escape: str = "\\",
 ) -> DataFrame:
     """Typed TSV scan with a header line; columns bind by position.
 
@@ -45,17 +46,37 @@ def read_tsv(
         header=True,
         nullValue=null_value,
         quote=quote,
+        escape=escape,
         mode="PERMISSIVE",
         **_WHITESPACE_KEPT,
     )
 
 
+def _escaped(col: Column) -> Column:
+    for raw, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        col = F.replace(col, F.lit(raw), F.lit(written))
+    return col
+
+
+def _unescaped(col: Column) -> Column:
+    def line_breaks(part: Column) -> Column:
+        part = F.replace(part, F.lit("\\n"), F.lit("\n"))
+        return F.replace(part, F.lit("\\r"), F.lit("\r"))
+
+    parts = F.transform(F.split(col, r"\\\\", -1), line_breaks)
+    return F.when(col.contains("\\"), F.array_join(parts, "\\")).otherwise(col)
+
+
+def _on_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(change(F.col(c)).alias(c) if kind == "string" else c for c, kind in df.dtypes))
+
+
 def write_tsv(df: DataFrame, path: str, array_cols: Sequence[str] = ()) -> None:
     """Write a folder of TSV part files with headers; Spark marks it complete
     (``_SUCCESS``) only after every task has committed."""
-    out = join_arrays(df, array_cols)
+    out = _on_text(join_arrays(df, array_cols), _escaped)
     out.write.mode("errorifexists").csv(
-        path, sep="\t", header=True, nullValue=NULL_TOKEN, **_WHITESPACE_KEPT
+        path, sep="\t", header=True, nullValue=NULL_TOKEN, escape='"', **_WHITESPACE_KEPT
     )
 
 
@@ -74,7 +95,7 @@ def storage_schema(schema: StructType) -> StructType:
 def read_cleaned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a saved cleaned table with its final schema and restore its list columns."""
     arrays = [f.name for f in schema.fields if isinstance(f.dataType, ArrayType)]
-    df = read_tsv(spark, path, storage_schema(schema))
+    df = _on_text(read_tsv(spark, path, storage_schema(schema), escape='"'), _unescaped)
     return split_to_array(df, arrays)
 
 
@@ -98,7 +119,3 @@ def load_or_build(
         write_tsv(build().select(*schema.fieldNames()), saved, arrays)
     return read_cleaned(spark, saved, schema), reused
 
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """Row count as a one-row DataFrame (lazy)."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))

@@ -31,9 +31,11 @@ def ingest_dump_stream(
     good_dir, bad_dir = f"{out_dir}/good", f"{out_dir}/quarantine"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         good, bad = split_good_and_bad(batch)
         storage.write_batch_once(good, good_dir, batch_id)
         storage.write_batch_once(bad, bad_dir, batch_id)
+        batch.unpersist()
 
     query = (
         lines.writeStream.foreachBatch(write_batch)

@@ -5,8 +5,8 @@
 * ``daily_update_counts``: distinct valid updates and titles per UTC day, computed
   over that de-duplicated folder; late rows land in their own day.
 * ``latest_ratings_stream``: the latest valid rating of every title, kept as
-  streaming aggregation state and written after every batch as a new complete
-  version of the latest-ratings table.
+  streaming aggregation state; every batch adds the titles it changed, and the reader
+  takes the latest row of each title.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ def clean_updates_stream(
 
     The de-duplication state and the source offsets live in ``checkpoint``; the file
     sink commits each batch in its log, so a restart neither repeats nor skips rows.
-    Output is partitioned by UTC day of the snapshot.
+    Each row carries the UTC day of its snapshot as a plain column: a folder per day would
+    have every task write a file for every day.
     """
     feed = read_feed(spark, source, RAW_SCHEMAS["rating_updates"], max_files_per_trigger)
     clean = valid_updates(feed).dropDuplicates(UPDATE_COLUMNS).withColumn(
@@ -50,7 +51,6 @@ def clean_updates_stream(
         clean.writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
-        .partitionBy("day")
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
@@ -78,14 +78,13 @@ def latest_ratings_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Keep the latest valid update per title and write the table after each batch.
+    """Keep the latest valid update per title and append the changes of each batch.
 
     The per-title maximum (time, then votes, then rating) is streaming aggregation
-    state, partially aggregated before its shuffle. Each batch's changed titles are
-    merged with the previous version of the table and written as a new version,
-    named after the batch id: a replayed batch finds its version already written, so
-    the table never holds an update twice. A late or repeated update changes nothing
-    unless it is later by that order.
+    state, partially aggregated before its shuffle. Each batch appends only the titles it
+    changed, in a folder named after the batch id: a replayed batch finds its folder
+    already written. A late or repeated update changes nothing unless it is later by that
+    order.
     """
     feed = read_feed(spark, source, RAW_SCHEMAS["rating_updates"], max_files_per_trigger)
     latest = valid_updates(feed).groupBy("tconst").agg(F.max(latest_order()).alias("_l"))
@@ -97,12 +96,7 @@ def latest_ratings_stream(
     )
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
-        paths = storage.batch_paths(spark, table_dir)
-        merged = batch
-        if paths:
-            old = spark.read.parquet(paths[-1])
-            merged = old.join(batch.select("tconst"), "tconst", "left_anti").unionByName(batch)
-        storage.write_batch_once(merged, table_dir, batch_id)
+        storage.write_batch_once(batch, table_dir, batch_id)
 
     query = (
         changed.writeStream.outputMode("update")
@@ -119,7 +113,9 @@ def read_latest_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     if not paths:
         schema = "tconst STRING, average_rating FLOAT, num_votes INT, dump_time TIMESTAMP"
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(paths[-1])
+    order = F.struct("dump_time", "num_votes", "average_rating")
+    latest = spark.read.parquet(*paths).groupBy("tconst").agg(F.max(order).alias("_l"))
+    return latest.select("tconst", "_l.average_rating", "_l.num_votes", "_l.dump_time")
 
 
 def stream_clean_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +137,7 @@ def stream_daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the latest-ratings table; return its newest version."""
+    """Stream the feed into the latest-ratings table; return its rows."""
     run = new_run_dir(spark, "stream_latest_ratings")
     latest_ratings_stream(
         spark, table_path(data_dir, "rating_updates"), f"{run}/latest", f"{run}/checkpoint"
