@@ -37,6 +37,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 BUCKET_ROWS = 4096
 HASH_SEED = 42
+#: With so few positions left free a bucket holds at most 256 fingerprints.
+SMALL_FREE_BITS = 8
 _CHUNK = 255 * 256
 
 
@@ -91,6 +93,7 @@ def covering_masks(mask: int, max_bits: int) -> list[int]:
 def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Index pairs that connect all fingerprints within reach of each other, one pair
     fewer than there are members in each connected set."""
+    prints = prints.astype(np.uint64)  # bits of signed numbers would be counted without the sign
     left, links = np.arange(len(prints)), []
     frontier: list[int] = []
     while len(left) or frontier:
@@ -131,7 +134,9 @@ def _link_buckets(max_bits: int, bucket_rows: int):
             out = []
             for begin, end in zip(bounds, bounds[1:]):
                 bucket, last = rows[begin:end], end == len(rows)
-                if (name := tuple(bucket[0, :2])) == too_large or len(bucket) > bucket_rows:
+                name = tuple(bucket[0, :2]) if len(bucket) else None
+                splits = len(bucket) and 64 - (int(name[0]) % (1 << 64)).bit_count() > SMALL_FREE_BITS
+                if splits and (name == too_large or len(bucket) > bucket_rows):
                     too_large = name
                     out += deal_again(int(name[0]), bucket[:, 2], bucket[:, 3])
                     held = bucket[:0]
