@@ -146,7 +146,7 @@ LABELLED_PAGES: tuple[tuple[tuple[str, int], ...], ...] = (
         ("<div>Menu</div><div><a href='/1'>One</a></div><div><a href='/2'>Two</a></div>", 0),
         (f"<h1>A title of several words</h1><p>{_LONG * 3}</p><p>{_LONG}</p>", 1),
         ("<div class='cookie-notice'><p>We use cookies to make this page work and to count its readers every day.</p></div>", 0),
-        (f"<section class='sidebar widget'><p>{_LONG}</p></section>", 0),
+        ("<section class='sidebar widget'><p>Other readers also looked at these stories from the last few days.</p></section>", 0),
         ("<form><p>Leave your address and we will write to you once a week with all the news.</p></form>", 0),
     ),
 )
