@@ -218,6 +218,9 @@ def group_near_copies(
     groups = distinct.join(stars, distinct["id"] == stars["node"], "left").select(
         "print", F.coalesce("root", "id").alias("group_id")
     )
+    # Saved, so that the join below has a shuffle of its own and Spark can split the
+    # partition of a fingerprint that a large part of the documents share.
+    groups = saved(groups, "print-groups")
     return prints.join(groups, "print").select("doc_id", "print", "group_id")
 
 
