@@ -17,7 +17,8 @@ dealt out again by masks that also cover about half of the positions still free;
 three such steps a bucket can hold no more than a few hundred different fingerprints.
 
 A text without words has fingerprint zero and is linked like any other. Null text counts
-as empty. Rows with a null ``doc_id`` get the group of their fingerprint's smallest id.
+as empty. Rows with a null ``doc_id`` are grouped like any other, and rows that share an id
+but not their text are documents of their own. A group without any id has a null group id.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinetidy.llm.shared import read_table, saved
+from cinetidy.llm.shared import free_name, read_table, saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -210,18 +211,55 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
 def group_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """``doc_id``, ``print`` (signed fingerprint) and ``group_id``, the smallest
-    ``doc_id`` reachable over links, for every document."""
-    prints = saved(docs.select(F.col("doc_id").cast("long"), simhash(F.col("text"), shingle_words).alias("print")), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("id"))
-    stars = connected(links_within(distinct.where("id is not null"), max_bits))
-    groups = distinct.join(stars, distinct["id"] == stars["node"], "left").select(
-        "print", F.coalesce("root", "id").alias("group_id")
+    """One row per document: ``doc_id``, ``row_key`` (hash of id and text), ``print``
+    (signed fingerprint), ``root`` (smallest fingerprint reachable over links) and
+    ``group_id``, the smallest ``doc_id`` with that root."""
+    prints = saved(
+        docs.select(
+            F.col("doc_id").cast("long"),
+            F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"),
+            simhash(F.col("text"), shingle_words).alias("print"),
+        ),
+        "fingerprints",
     )
-    # Saved, so that the join below has a shuffle of its own and Spark can split the
-    # partition of a fingerprint that a large part of the documents share.
-    groups = saved(groups, "print-groups")
-    return prints.join(groups, "print").select("doc_id", "print", "group_id")
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    stars = connected(links_within(distinct.select("print", F.col("print").alias("id")), max_bits))
+    # Both sides of the joins below are saved, so that each has a shuffle of its own and
+    # Spark can split the partition of a group or fingerprint that many documents share.
+    rooted = saved(
+        distinct.join(stars, distinct["print"] == stars["node"], "left").select(
+            "print", "first_id", F.coalesce("root", "print").alias("root")
+        ),
+        "print-roots",
+    )
+    firsts = saved(rooted.groupBy("root").agg(F.min("first_id").alias("group_id")), "group-ids")
+    groups = saved(rooted.join(firsts, "root").select("print", "root", "group_id"), "print-groups")
+    return prints.join(groups, "print").select("doc_id", "row_key", "print", "root", "group_id")
+
+
+def one_per_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """``docs`` with one row of each group: the one with the smallest ``doc_id``.
+
+    A group without any id keeps one of its rows as well, and of repeated rows one stays.
+    """
+    groups = group_near_copies(docs, shingle_words, max_bits)
+    id_name, key_name, nth = free_name(docs, "own_id"), free_name(docs, "own_key"), free_name(docs, "nth_repeat")
+    # A null id counts as zero here; the key tells the two apart.
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    chosen = (
+        groups.where(F.col("doc_id").eqNullSafe(F.col("group_id")))
+        .groupBy("root", own_id.alias(id_name))
+        .agg(F.min("row_key").alias(key_name))
+        .drop("root")
+    )
+    # Repeats go first, within each task and then after the shuffle that the join needs
+    # anyway.
+    keyed = docs.withColumns({id_name: own_id, key_name: F.xxhash64(F.col("doc_id").cast("long"), "text")})
+    repeats = Window.partitionBy(id_name, key_name).orderBy(id_name)
+    first = keyed.withColumn(nth, F.row_number().over(repeats)).where(F.col(nth) == 1)
+    return first.join(chosen, [id_name, key_name], "left_semi").select(*docs.columns)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetidy.llm.mixing import mixed
-from cinetidy.llm.near_copies import group_near_copies
+from cinetidy.llm.near_copies import one_per_group
 from cinetidy.llm.packing import pack, tokenizer_file
 from cinetidy.llm.quality_rules import language_references, quality_of
 from cinetidy.llm.secret_scan import without_secrets
-from cinetidy.llm.shared import free_name, read_table, saved
+from cinetidy.llm.shared import read_table, saved
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,9 +26,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    groups = group_near_copies(docs)
-    own, name = groups.where("doc_id = group_id").select("doc_id").distinct(), free_name(docs, "first")
-    return docs.join(own.withColumnRenamed("doc_id", name), F.col("doc_id") == F.col(name), "left_semi")
+    return one_per_group(docs)
 
 
 def secrets_blanked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
