@@ -14,6 +14,7 @@ from cinetidy.functions.columns import NOT_STATED, list_items
 from cinetidy.operators.groups import dedupe, skew_split_join
 from cinetidy.operators.rows import preview
 from cinetidy.plans.cleaning import cleaned
+from cinetidy.plans.titles import most_voted_rating_per_title
 from cinetidy.sources.tables import read_raw
 
 
@@ -46,6 +47,38 @@ def known_for_titles_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def person_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per credited person: name, titles, active years, ratings and most-voted title.
+
+    Credits shrink to distinct (person, title) pairs first, and every figure is then
+    aggregated partially, so the busiest person is never gathered in one task.
+    """
+    pairs = cleaned(spark, data_dir, "title_principals").select("nconst", "tconst").distinct()
+    years = cleaned(spark, data_dir, "title_basics").groupBy("tconst").agg(F.min("start_year").alias("year"))
+    ratings = most_voted_rating_per_title(cleaned(spark, data_dir, "title_ratings"))
+    names = cleaned(spark, data_dir, "name_basics").groupBy("nconst").agg(F.min("primary_name").alias("primary_name"))
+    rating, votes = F.col("average_rating").cast("double"), F.col("num_votes").cast("long")
+    # The smallest of these is the title with most votes, then the best rating, then the first id.
+    ranked = F.when(votes.isNotNull(), F.struct(-votes, -rating, "tconst"))
+    careers = (
+        pairs.join(years, "tconst", "left")
+        .join(ratings, "tconst", "left")
+        .groupBy("nconst")
+        .agg(
+            F.count("tconst").alias("n_titles"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.count(votes).alias("n_rated"),
+            F.avg(rating).alias("mean_rating"),
+            F.sum(votes).alias("total_votes"),
+            F.min(ranked)["tconst"].alias("top_tconst"),
+        )
+    )
+    return careers.join(names, "nconst", "left").select(
+        "nconst", "primary_name", "n_titles", "first_year", "last_year", "n_rated", "mean_rating", "total_votes", "top_tconst"
+    )
+
+
 def crew_roles(crew: DataFrame) -> DataFrame:
     """Distinct (tconst, nconst, role) from the cleaned director and writer arrays."""
     directed = crew.select(
@@ -205,3 +238,20 @@ SELECT CAST(row_number() OVER (ORDER BY nconst) AS INTEGER) AS row_no, * FROM (
 DISTINCT_PEOPLE_SQL = f"""
 SELECT DISTINCT * FROM ({CLEAN_NAME_BASICS_SQL})
 """
+
+PERSON_CAREER_SUMMARY_SQL = """
+WITH rated AS (
+  SELECT tconst, averageRating AS rating, numVotes AS votes FROM title_ratings
+  WHERE tconst IS NOT NULL AND numVotes IS NOT NULL AND NOT isnan(averageRating)
+  QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY numVotes DESC, averageRating DESC) = 1),
+credited AS (
+  SELECT p.nconst, p.tconst, b.startYear AS year, r.rating, r.votes
+  FROM (SELECT DISTINCT nconst, tconst FROM title_principals) p
+  LEFT JOIN title_basics b USING (tconst) LEFT JOIN rated r USING (tconst))
+SELECT c.nconst, any_value(n.name) AS primary_name, count(*) AS n_titles, min(year) AS first_year,
+       max(year) AS last_year, count(votes) AS n_rated, avg(rating::DOUBLE) AS mean_rating,
+       sum(votes)::BIGINT AS total_votes,
+       first(tconst ORDER BY votes DESC, rating DESC, tconst) FILTER (votes IS NOT NULL) AS top_tconst
+FROM credited c LEFT JOIN (SELECT nconst, min(primaryName) AS name FROM name_basics GROUP BY 1) n USING (nconst)
+GROUP BY c.nconst
+"""

@@ -172,6 +172,22 @@ def episode_numbering_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return slots.where(F.col("n_episodes") >= 2)
 
 
+def possible_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles of one name, type, year and series that stand under several ids.
+
+    Names are compared in lower case and with plain spacing. Only ids are gathered, and
+    only those of one such group.
+    """
+    spaced = F.trim(F.regexp_replace("primary_title", r"[ \t\n\r\u00A0]+", " "))
+    basics = cleaned(spark, data_dir, "title_basics").withColumn("name", F.lower(spaced))
+    series = cleaned(spark, data_dir, "title_episode").select("tconst", "parent_tconst")
+    groups = basics.join(series, "tconst", "left").groupBy("name", "title_type", "start_year", "parent_tconst")
+    titles = groups.agg(F.array_sort(F.collect_set("tconst")).alias("titles"))
+    return titles.where(F.size("titles") > 1).select(
+        "name", "title_type", "start_year", "parent_tconst", F.size("titles").cast("long").alias("n_titles"), "titles"
+    )
+
+
 def series_season_gaps_df(episodes: DataFrame) -> DataFrame:
     """Runs of missing episode numbers below the highest of each season.
 
@@ -364,3 +380,11 @@ SELECT b.tconst, b.title_type, b.primary_title, b.original_title, b.is_adult, b.
        coalesce(b.runtime_minutes, top.mode_runtime) AS runtime_minutes, b.genres
 FROM b LEFT JOIN top ON b.title_type = top.title_type
 """
+
+POSSIBLE_DUPLICATE_TITLES_SQL = r"""
+SELECT lower(trim(regexp_replace(primaryTitle, '[ \t\n\r\x{00A0}]+', ' ', 'g'), ' ')) AS name,
+       titleType AS title_type, startYear AS start_year, parentTconst AS parent_tconst,
+       count(DISTINCT tconst) AS n_titles, list(DISTINCT tconst ORDER BY tconst) AS titles
+FROM title_basics LEFT JOIN title_episode USING (tconst)
+GROUP BY ALL HAVING count(DISTINCT tconst) > 1
+"""

@@ -44,6 +44,17 @@ def new_version_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def version_started_ms(version_path: str) -> int:
+    """When the writing of a version folder began, in milliseconds since 1970."""
+    return int(version_path.rsplit("/", 1)[-1].split("-")[1]) // 1_000_000
+
+
+def changed_ms(spark: SparkSession, path: str) -> int:
+    """When a file, or any file directly in a folder, was last changed (as above)."""
+    fs, p = _fs_path(spark, path)
+    return max([fs.getFileStatus(p).getModificationTime(), *(st.getModificationTime() for st in fs.listStatus(p))])
+
+
 def latest_complete_version(spark: SparkSession, table_dir: str) -> str | None:
     """The newest version folder of a table that carries its completion mark.
 

@@ -23,10 +23,13 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def require_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
-    """Fail, before anything is written, when any of the named tables is missing."""
-    missing = [n for n in names if not storage.exists(spark, table_path(data_dir, n))]
+def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Fail, before anything is written, when any of the inputs is missing."""
+    missing = [path for path in paths if not storage.exists(spark, path)]
     if missing:
-        raise FileNotFoundError(
-            f"missing input tables under {data_dir}: {', '.join(missing)}"
-        )
+        raise FileNotFoundError(f"missing input tables: {', '.join(missing)}")
+
+
+def require_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    """As ``require_paths``, for the named tables of a folder."""
+    require_paths(spark, [table_path(data_dir, name) for name in names])

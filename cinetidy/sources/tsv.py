@@ -104,15 +104,18 @@ def load_or_build(
     table_dir: str,
     schema: StructType,
     build: Callable[[], DataFrame],
+    input_changed_ms: int = 0,
 ) -> tuple[DataFrame, bool]:
     """Reuse the newest complete saved copy of a table, or build and save a new one.
 
     A copy counts only when its completion mark exists; a folder left by an
     interrupted write is ignored (never deleted) and a new version is written next
-    to it. Returns the table read back from storage and whether it was reused.
+    to it. A copy begun before ``input_changed_ms`` (milliseconds since 1970) is out of
+    date and replaced in the same way. Returns the table read back from storage and
+    whether it was reused.
     """
     saved = storage.latest_complete_version(spark, table_dir)
-    reused = saved is not None
+    reused = saved is not None and storage.version_started_ms(saved) >= input_changed_ms
     if not reused:
         saved = storage.new_version_path(table_dir)
         arrays = [f.name for f in schema.fields if isinstance(f.dataType, ArrayType)]
