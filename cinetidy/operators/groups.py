@@ -16,6 +16,8 @@ from cinetidy.session import shared_dir
 
 # Largest lookup (in rows) that a join may copy to every executor.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Largest lookup in bytes, whatever its number of rows.
+MAX_BROADCAST_BYTES = 256 << 20
 
 
 def group_counts(df: DataFrame, keys: Sequence[str], name: str = "n_rows") -> DataFrame:
@@ -85,19 +87,25 @@ def group_top_ties(
     return top.drop("_max").withColumn(tie_name, F.count(F.lit(1)).over(w).cast("int"))
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row: its text, and sixteen for each column."""
+    text = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+    return sum(text, F.lit(16 * len(text)))
+
+
 def bounded_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Materialise a derived lookup once and mark it for broadcast if it is small enough.
 
     The lookup is written to the shared checkpoint folder (which also cuts its lineage
-    and survives executor loss) and counted. Within ``max_rows`` it is broadcast, so
-    the large side of the join is never shuffled; beyond it the join stays a shuffle
-    join, where adaptive execution splits skewed partitions.
+    and survives executor loss) and measured. Within ``max_rows`` and
+    ``MAX_BROADCAST_BYTES`` it is broadcast, so the large side of the join is never
+    shuffled; beyond them the join stays a shuffle join, where adaptive execution splits
+    skewed partitions.
     """
     shared_dir(lookup.sparkSession)
     saved = lookup.checkpoint(eager=True)
-    if saved.count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
+    rows, size = saved.agg(F.count(F.lit(1)), F.sum(_row_bytes(saved))).first()
+    return F.broadcast(saved) if rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES else saved
 
 
 def lookup_join(
@@ -130,17 +138,11 @@ def join_back(
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows (so at most 1 / min_share keys).
-
-    One count of the table sets the threshold; the keys come from a partial
-    aggregation, and their number is bounded by construction.
-    """
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    threshold = max(1, int(df.count() * min_share))
-    counts = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= F.lit(threshold)).select(*keys)
+    """Keys holding at least ``min_share`` of the rows with a key (so at most
+    1 / min_share keys). The table is read once, for a saved count per key."""
+    counts = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.where(F.col("_n") >= max(1, int(total * min_share))).select(*keys)
 
 
 def skew_split_join(
@@ -156,8 +158,11 @@ def skew_split_join(
     Keys holding at least ``min_share`` of the left rows are split off: their left
     rows join a broadcast of the matching right rows (a bounded set when the right
     side has one row per key), so no task receives a hot key's rows; all other rows
-    take an ordinary shuffle join. The union is exactly the plain join.
+    take an ordinary shuffle join. The union is exactly the plain join. The left side is
+    saved first, as it is read three times.
     """
+    shared_dir(left.sparkSession)
+    left = left.checkpoint()
     hot = bounded_broadcast(hot_keys(left, keys, min_share), max_broadcast_rows)
     left_hot = left.join(hot, list(keys), "left_semi")
     left_cold = left.join(hot, list(keys), "left_anti")

@@ -15,6 +15,7 @@ from cinetidy.operators.groups import dedupe, skew_split_join
 from cinetidy.operators.rows import preview
 from cinetidy.plans.cleaning import cleaned
 from cinetidy.plans.titles import most_voted_rating_per_title
+from cinetidy.session import new_run_dir
 from cinetidy.sources.tables import read_raw
 
 
@@ -79,6 +80,40 @@ def person_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def costar_distance_df(credits: DataFrame) -> DataFrame:
+    """Fewest co-star steps from every performer to the one with the most titles.
+
+    Widens the circle one step a round until nobody new is found. People are reached over
+    their titles, so a large cast never becomes pairs. Neighbours of one circle lie in it,
+    in the one before or in the next, so a round looks back at two circles only.
+    """
+    spark = credits.sparkSession
+    run = new_run_dir(spark, "costars")
+    credits.where(F.col("category").isin("actor", "actress")).select("nconst", "tconst").distinct().write.parquet(f"{run}/pairs")
+    pairs = spark.read.schema("nconst STRING, tconst STRING").parquet(f"{run}/pairs")
+    busiest = pairs.groupBy("nconst").agg(F.count("tconst").alias("n")).orderBy(F.desc("n"), "nconst").first()
+
+    def circle(people: DataFrame, step: int) -> DataFrame:
+        path = f"{run}/circles/distance={step}"
+        people.write.parquet(path)
+        return spark.read.schema("nconst STRING").parquet(path)
+
+    before = circle(pairs.select("nconst").limit(0), -1)
+    latest = circle(pairs.where(F.col("nconst") == (busiest and busiest["nconst"])).select("nconst").distinct(), 0)
+    step = 0
+    while not latest.isEmpty():
+        step += 1
+        titles = pairs.join(latest, "nconst", "left_semi").select("tconst").distinct()
+        costars = pairs.join(titles, "tconst", "left_semi").select("nconst").distinct()
+        before, latest = latest, circle(costars.join(before.union(latest), "nconst", "left_anti"), step)
+    distances = spark.read.schema("nconst STRING, distance INT").parquet(f"{run}/circles")
+    return pairs.select("nconst").distinct().join(distances, "nconst", "left")
+
+
+def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costar_distance_df(cleaned(spark, data_dir, "title_principals"))
+
+
 def crew_roles(crew: DataFrame) -> DataFrame:
     """Distinct (tconst, nconst, role) from the cleaned director and writer arrays."""
     directed = crew.select(

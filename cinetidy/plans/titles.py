@@ -2,8 +2,7 @@
 
 Aggregations over skewed keys (a genre, a title type, a series holding a few percent
 of all episodes) are partial aggregations; per-group winners are found by
-aggregating the winning value first and joining it back, never by sending a whole
-group to one task.
+ranking within each task before the shuffle, never by sending a whole group to one task.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinetidy.operators.groups import bounded_broadcast, dedupe
+from cinetidy.operators.groups import dedupe
 from cinetidy.operators.missing import impute_by_group_mode
 from cinetidy.plans.cleaning import cleaned
 from cinetidy.session import new_run_dir
@@ -65,12 +64,9 @@ def top_rated_per_genre_df(
     items = _genre_items(rated).select(
         "genre", "tconst", "primary_title", "average_rating", "num_votes"
     )
-    # The winning rating per genre is a partial aggregate (one row per genre), joined
-    # back map-side, so a huge genre is never gathered in one task.
-    best = items.groupBy("genre").agg(F.max("average_rating").alias("_best"))
-    return items.join(bounded_broadcast(best), "genre").where(
-        F.col("average_rating") == F.col("_best")
-    ).drop("_best")
+    # Spark applies this limit within each task too, so only the best titles are shuffled.
+    best_first = Window.partitionBy("genre").orderBy(F.col("average_rating").desc())
+    return items.withColumn("_rank", F.rank().over(best_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def top_rated_per_genre(spark: SparkSession, data_dir: str, min_votes: int = 1000) -> DataFrame:
