@@ -17,9 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetidy.plans.cleaning import akas_base
+from cinetidy.session import shared_dir
 from cinetidy.sources.tables import read_raw
 
 NUM_FEATURES = 1 << 18
+# Counts added to every feature. Most of the many features never occur in a language, so
+# larger values drown the evidence of the rarer languages.
+SMOOTHING = 0.001
 
 
 def title_tokens(title: Column, region: Column) -> Column:
@@ -37,7 +41,7 @@ def _featured(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", title_tokens(F.col("title"), F.col("region")))
 
 
-def fit_language_model(donors: DataFrame, smoothing: float = 0.5) -> tuple[PipelineModel, list[str]]:
+def fit_language_model(donors: DataFrame, smoothing: float = SMOOTHING) -> tuple[PipelineModel, list[str]]:
     """Fit the model on rows with a known language; returns it with its label list."""
     indexer = StringIndexer(inputCol="language", outputCol="label", handleInvalid="skip").fit(donors)
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
@@ -69,6 +73,70 @@ def heldout_accuracy(donors: DataFrame, seed: int = 7, train_share: float = 0.8)
     )
 
 
+def _right_predictions(donors: DataFrame, fold: str, n_folds: int) -> DataFrame:
+    """Right predictions per region, each by a model that learned from the other folds.
+
+    Only the title's text is used. A fold without anything to learn from has none."""
+    text_only = donors.withColumnRenamed("region", "own_region").withColumn("region", F.lit(None).cast("string"))
+    right = donors.limit(0).select(F.col("region").alias("own_region"), F.lit(0).cast("long").alias("n_right"))
+    for k in range(n_folds):
+        train, test = text_only.where(F.col(fold) != k), text_only.where(F.col(fold) == k)
+        if train.isEmpty() or test.isEmpty():
+            continue
+        scored = predict_languages(*fit_language_model(train), test)
+        hits = F.count_if(F.col("predicted_language") == F.col("language")).alias("n_right")
+        # Counted at once, so that only one model is in memory at a time.
+        right = right.union(scored.groupBy("own_region").agg(hits).checkpoint())
+    return right.groupBy(F.col("own_region").alias("region")).agg(F.sum("n_right").alias("n_right"))
+
+
+def language_accuracy_by_region_df(titles: DataFrame, n_folds: int = 3) -> DataFrame:
+    """How often a title's text alone gives its language away, per region.
+
+    Each language is predicted twice: by a model that knows no row of the same title, and
+    by one that knows no row of the same region, as for regions without any known
+    language. Beside each stands the rate of always guessing the commonest language: the
+    region's own, or that of all other regions together.
+    """
+    donors = titles.where("isOriginalTitle IS NOT NULL AND region IS NOT NULL AND language IS NOT NULL")
+    shared_dir(donors.sparkSession)
+    counts = donors.groupBy("region", "language").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # Regions are dealt out in turn, so two regions are never left in one fold together
+    # with nothing to learn from.
+    turns = [r["region"] for r in counts.select("region").distinct().orderBy("region").collect()]
+    region_fold = F.array_position(F.lit(turns), F.col("region")) % n_folds
+    donors = donors.select(
+        "title", "region", "language",
+        F.pmod(F.xxhash64("titleId"), F.lit(n_folds)).alias("title_fold"), region_fold.alias("region_fold"),
+    ).checkpoint()
+
+    total = counts.groupBy("language").agg(F.sum("n").alias("n")).agg(F.collect_list(F.struct("language", "n"))).scalar()
+    regions = counts.groupBy("region").agg(
+        F.sum("n").alias("n_rows"), F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("own")
+    ).withColumn("total", total)
+    own_of = lambda language: F.coalesce(F.col("own")[language], F.lit(0))
+    # The smallest entry has the highest count and, among equals, the smallest code.
+    inside = F.array_min(F.transform(F.map_entries("own"), lambda e: F.struct((-e["value"]).alias("n"), e["key"].alias("language"))))
+    others = F.transform("total", lambda t: F.struct((own_of(t["language"]) - t["n"]).alias("n"), t["language"].alias("language")))
+    outside = F.array_min(F.filter(others, lambda o: o["n"] < 0))
+
+    def report(held_out: str, guess: Column) -> DataFrame:
+        right = _right_predictions(donors, f"{held_out}_fold", n_folds)
+        rows = regions.withColumn("majority_language", guess["language"]).join(right, "region", "left")
+        known = F.when(F.col("majority_language").isNotNull(), own_of(F.col("majority_language")))
+        return rows.select(
+            "region", F.lit(held_out).alias("held_out"), "n_rows",
+            (F.coalesce("n_right", F.lit(0)) / F.col("n_rows")).alias("accuracy"), "majority_language",
+            (F.coalesce(known, F.lit(0)) / F.col("n_rows")).alias("majority_rate"),
+        )
+
+    return report("title", inside).union(report("region", outside))
+
+
+def language_accuracy_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return language_accuracy_by_region_df(read_raw(spark, data_dir, "localised_titles"))
+
+
 def learn_language_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted languages for every localised title that lacks one.
 

@@ -63,6 +63,10 @@ RAW_SCHEMAS: dict[str, StructType] = {
         "tconst STRING, averageRating FLOAT, numVotes INT"
     ),
     "title_crew": _schema("tconst STRING, directors STRING, writers STRING"),
+    "localised_titles": _schema(
+        "titleId STRING, ordering INT, title STRING, region STRING, language STRING, "
+        "types STRING, attributes STRING, isOriginalTitle INT"
+    ),
     "basics_lines": _schema("file STRING, line_no BIGINT, line STRING"),
     "rating_updates": _schema(
         "tconst STRING, averageRating FLOAT, numVotes INT, dumpTime TIMESTAMP"
