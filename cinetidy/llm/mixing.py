@@ -1,7 +1,9 @@
 """Sample documents so that sources, languages and topics reach target shares of tokens.
 
 Targets name some categories of each kind and the share of tokens each should have; all
-other categories, nulls included, share the remainder as ``other``. Documents are summed
+other categories, nulls included, share the remainder as ``other``. Where the targets of a
+kind leave no remainder, they only divide what the named categories hold, and ``other``
+keeps what it has: no document is lost for want of a label. Documents are summed
 into cells, one per combination of named categories, so there are never more cells than
 the targets allow, however large the corpus or however many sources it has.
 
@@ -17,8 +19,9 @@ are left out and the others scaled up. Null and empty texts count one token.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +41,8 @@ TOPIC_WORDS = {
 
 @dataclass(frozen=True)
 class MixTargets:
-    """Shares of tokens by category; what is missing to one belongs to all others."""
+    """Shares of tokens by category; what is missing to one belongs to all others. If
+    nothing is missing, the others keep their present share."""
 
     source: dict[str, float]
     lang: dict[str, float]
@@ -79,21 +83,34 @@ def tokens_of(text: Column) -> Column:
     return F.coalesce(F.floor(F.length(text) / 4), F.lit(0)) + 1
 
 
-def rake(tokens: np.ndarray, shares: list[np.ndarray], tolerance: float = 1e-9) -> np.ndarray:
+def shares_with_other(present: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Shares of the named categories and, last, of all others, from the targets ``own``
+    and the tokens that each category has at present."""
+    if own.sum() < 1 - 1e-9:
+        return np.array([*own, 1 - own.sum()])
+    own = np.where(present[:-1] > 0, own, 0)
+    other = present[-1] / max(present.sum(), 1e-300) if own.any() else 1.0
+    return np.array([*(own * (1 - other) / max(own.sum(), 1e-300)), other])
+
+
+def rake(tokens: np.ndarray, shares: Sequence[np.ndarray | Callable[[np.ndarray], np.ndarray]], tolerance: float = 1e-9) -> np.ndarray:
     """Scale ``tokens`` until its sums along every axis have the given shares.
 
-    Where empty cells make the targets contradict each other the shares cannot all hold;
-    fitting then stops once a round changes nothing more or after 10,000 rounds.
+    Shares may also be a function of the sums that the axis has when only the other axes
+    are scaled. Where empty cells make the targets contradict each other the shares cannot
+    all hold; fitting then stops once a round changes nothing more or after 10,000 rounds.
     """
+    factors = [np.ones(n) for n in tokens.shape]
     wanted = tokens / max(tokens.sum(), 1)
     for _ in range(10_000):
         before = wanted
         for axis, share in enumerate(shares):
-            rest = tuple(i for i in range(wanted.ndim) if i != axis)
-            present = wanted.sum(axis=rest)
-            share = np.where(present > 0, share, 0)
-            factor = np.divide(share / max(share.sum(), 1e-300), present, out=np.zeros_like(present), where=present > 0)
-            wanted = wanted * np.expand_dims(factor, rest)
+            rest = tuple(i for i in range(tokens.ndim) if i != axis)
+            factors[axis] = np.ones(tokens.shape[axis])
+            present = (tokens * reduce(np.multiply.outer, factors)).sum(axis=rest)
+            share = np.where(present > 0, share(present) if callable(share) else share, 0)
+            factors[axis] = np.divide(share / max(share.sum(), 1e-300), present, out=np.zeros_like(present), where=present > 0)
+        wanted = tokens * reduce(np.multiply.outer, factors)
         if np.abs(wanted - before).max() < tolerance:
             break
     return wanted
@@ -131,7 +148,7 @@ def sampling_plan(docs: DataFrame, targets: MixTargets = DEFAULT_TARGETS) -> Dat
     shares = []
     for kind in KINDS:
         own = np.array(list(getattr(targets, kind).values()), float)
-        shares.append(np.array([*own, max(0.0, 1 - own.sum())]))
+        shares.append(partial(shares_with_other, own=own))
     wanted = rake(tokens, shares)
     ratio = np.divide(wanted, tokens, out=np.zeros_like(wanted), where=tokens > 0)
     probabilities = ratio / max(ratio.max(), 1e-300)
