@@ -3,7 +3,8 @@
 Targets name some categories of each kind and the share of tokens each should have; all
 other categories, nulls included, share the remainder as ``other``. Where the targets of a
 kind leave no remainder, they only divide what the named categories hold, and ``other``
-keeps what it has: no document is lost for want of a label. Documents are summed
+keeps what it has: no document is lost for want of a label. The targets of some kinds are
+upper limits: a category below its limit is left as it is. Documents are summed
 into cells, one per combination of named categories, so there are never more cells than
 the targets allow, however large the corpus or however many sources it has.
 
@@ -42,18 +43,21 @@ TOPIC_WORDS = {
 @dataclass(frozen=True)
 class MixTargets:
     """Shares of tokens by category; what is missing to one belongs to all others. If
-    nothing is missing, the others keep their present share."""
+    nothing is missing, the others keep their present share. For the kinds in ``limits``
+    the shares are upper limits."""
 
     source: dict[str, float]
     lang: dict[str, float]
     topic: dict[str, float]
+    limits: tuple[str, ...] = ()
 
 
-#: The largest source at a twentieth, English at 60 percent, hardly any insults.
+#: The largest source at a twentieth at most, English at 60 percent, hardly any insults.
 DEFAULT_TARGETS = MixTargets(
     source={"src0": 0.05},
     lang={"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1},
     topic={"insults": 0.01},
+    limits=("source", "topic"),
 )
 
 
@@ -93,6 +97,19 @@ def shares_with_other(present: np.ndarray, own: np.ndarray) -> np.ndarray:
     return np.array([*(own * (1 - other) / max(own.sum(), 1e-300)), other])
 
 
+def shares_within_limits(present: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Shares of the named categories and, last, of all others: as at present, but with
+    every named category above its share in ``most`` brought down to it."""
+    most, held = np.array([*most, 1.0]), np.zeros(len(present), bool)
+    while True:
+        free = np.where(held, 0, present)
+        shares = np.where(held, most, free * (1 - most[held].sum()) / max(free.sum(), 1e-300))
+        above = ~held & (shares > most)
+        if not above.any():
+            return shares
+        held |= above
+
+
 def rake(tokens: np.ndarray, shares: Sequence[np.ndarray | Callable[[np.ndarray], np.ndarray]], tolerance: float = 1e-9) -> np.ndarray:
     """Scale ``tokens`` until its sums along every axis have the given shares.
 
@@ -148,7 +165,7 @@ def sampling_plan(docs: DataFrame, targets: MixTargets = DEFAULT_TARGETS) -> Dat
     shares = []
     for kind in KINDS:
         own = np.array(list(getattr(targets, kind).values()), float)
-        shares.append(partial(shares_with_other, own=own))
+        shares.append(partial(shares_within_limits, most=own) if kind in targets.limits else partial(shares_with_other, own=own))
     wanted = rake(tokens, shares)
     ratio = np.divide(wanted, tokens, out=np.zeros_like(wanted), where=tokens > 0)
     probabilities = ratio / max(ratio.max(), 1e-300)
