@@ -48,9 +48,18 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}", min_length=16),
 )
 
+#: A private key reaches to its END line, whatever stands between: headers of encrypted
+#: keys, escaped line breaks, quotes of source code. Only five dashes cannot, so each text is
+#: read once. A key cut off before that line reaches as far as headers and base64 go.
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----"
+    r"(?:(?:[^-]|-(?!----))*+-----END \1PRIVATE KEY-----"
+    r"|(?:(?:\s|\\+[nrt])*+[A-Za-z][A-Za-z-]*+:[^\r\n\\]*+)*+[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?)"
+)
+
 #: Credentials with a fixed public format.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("git_token", r"\b(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{20,}"),
     SecretRule("payment_key", r"\b[sr]k_live_[A-Za-z0-9]{20,}"),
