@@ -65,7 +65,7 @@ FORMAT_RULES = (
     SecretRule("payment_key", r"\b[sr]k_live_[A-Za-z0-9]{20,}"),
     SecretRule("map_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    SecretRule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{4,128}@"),
+    SecretRule("url_login", r"://[^\s/:@]++:[^\s/:@]{4,}+@"),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
