@@ -1,7 +1,9 @@
 """Judge documents by length, repetition and how far they stray from their language.
 
 Each language gets two reference histograms from the whole corpus: character classes,
-and its most common words with everything else as one entry. A document fails if it is
+and its most common words with everything else as one entry. Copies of a text count once,
+and texts that are too short or too repetitive do not count, so that junk repeated many
+times does not become the norm. A document fails if it is
 too short, if too many of its words lie in repeated passages, or if one of its own
 histograms is too far from the reference by Jensen-Shannon distance (0: equal,
 1: nothing in common). Short texts have ragged histograms, so each distance counts only
@@ -100,15 +102,25 @@ def repeated_words(ids: np.ndarray, window: int = WINDOW) -> int:
     return int((np.cumsum(hits) > 0).sum())
 
 
+def word_ids(words: list[bytes]) -> tuple[dict[bytes, int], np.ndarray]:
+    """A number for every distinct word, and the words as these numbers."""
+    known: dict[bytes, int] = {}
+    return known, np.array([known.setdefault(w, len(known)) for w in words], np.uint64)
+
+
+def fails_base(n_words: int, repeated: int, limits: QualityLimits) -> bool:
+    """Whether a text is too short or has too many words in repeated passages."""
+    return n_words < limits.min_words or 100 * repeated > limits.max_repeated_percent * n_words
+
+
 def measure(text: str | None, lang: str | None, references: dict[str, Reference], limits: QualityLimits) -> tuple:
     """Counts, distances and verdict of one text, in the order of ``_MEASURES``."""
     data = (text or "").encode("utf-8", "surrogatepass")
     words, bytes_seen = data.split(), _byte_counts(data)
-    known: dict[bytes, int] = {}
-    ids = np.array([known.setdefault(w, len(known)) for w in words], np.uint64)
+    known, ids = word_ids(words)
     lines = [line for line in data.split(b"\n") if line.strip()]
     n_words, repeated = len(words), repeated_words(ids)
-    base_failed = n_words < limits.min_words or 100 * repeated > limits.max_repeated_percent * n_words
+    base_failed = fails_base(n_words, repeated, limits)
 
     classes = bytes_seen @ _CLASS_TABLE
     per_word = np.bincount(ids.astype(np.int64), minlength=1) if n_words else np.zeros(1)
@@ -142,14 +154,23 @@ _MEASURES = (
 )
 
 
-def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> dict[str, Reference]:
-    """Reference histograms per language over all documents with a known language.
+def language_references(
+    docs: DataFrame, common_words: int = COMMON_WORDS, limits: QualityLimits = QualityLimits()
+) -> dict[str, Reference]:
+    """Reference histograms per language over the distinct texts with a known language that
+    are neither too short nor too repetitive.
 
-    Both are sums, added up in every task before the shuffle. Common words come from a
-    frequent-items sketch, so the long tail of rare words is never shuffled. What
-    reaches the driver is one row of fixed size per language.
+    Copies are merged in every task before the shuffle, so a text with many copies burdens
+    no single task. Both histograms are sums, added up in every task as well. Common words
+    come from a frequent-items sketch, so the long tail of rare words is never shuffled.
+    What reaches the driver is one row of fixed size per language.
     """
 
+    @F.pandas_udf("boolean")
+    def sound(texts: pd.Series) -> pd.Series:
+        ids = (word_ids(text.encode("utf-8", "surrogatepass").split())[1] for text in texts)
+        return pd.Series([not fails_base(len(i), repeated_words(i), limits) for i in ids], dtype=bool)
+
     def byte_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sums: dict[str, np.ndarray] = {}
@@ -158,6 +179,7 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS) -> di
             yield pd.DataFrame({"lang": list(sums), "classes": [(v @ _CLASS_TABLE).tolist() for v in sums.values()]})
 
     known = docs.select(F.col("lang").cast("string"), "text").where("lang is not null and text is not null")
+    known = known.distinct().where(sound("text"))
     classes = known.mapInPandas(byte_counts, "lang string, classes array<double>").groupBy("lang").agg(
         F.array(*(F.sum(F.col("classes")[i]) for i in range(len(CLASSES) + 1))).alias("classes")
     )
