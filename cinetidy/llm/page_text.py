@@ -40,6 +40,10 @@ SIDE_ELEMENTS = frozenset("aside dialog fieldset footer form header menu nav".sp
 SIDE_NAMES = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?:[^a-z]|$)"
 )
+#: Names that only tell how a page is laid out, and headers of the article itself.
+LAYOUT_NAMES = re.compile(
+    r"(?:^|[^a-z])(?:has|with|no|without|layout|open|closed|collapsed)(?:[^a-z]|$)|^(?:article|content|entry|main|post|story)[-_]+header$"
+)
 _MARKING = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -52,12 +56,20 @@ class Block:
     place: int
 
 
+def names_side(marks: str) -> bool:
+    """Whether one of the classes, ids and roles of an element names a side element."""
+    return any(SIDE_NAMES.search(mark) and not LAYOUT_NAMES.search(mark) for mark in marks.split())
+
+
 def text_blocks(page: str | None) -> list[Block]:
     """The blocks of text of a page in their order, character references decoded."""
     page, blocks = page or "", []
     parts: list[str] = []
     linked: list[str] = []
-    around: list[tuple[str, int]] = [("", 0)]
+    # Name and place, and whether an article inside would show that the place is wrong: a
+    # side element known by its name only, before any article, may be the whole layout.
+    around: list[tuple[str, int, bool]] = [("", 0, True)]
+    article_seen = False
     is_open: Counter[str] = Counter()
     in_link, at = False, 0
 
@@ -98,13 +110,14 @@ def text_blocks(page: str | None) -> list[Block]:
                     if closed == name:
                         break
             elif name in GROUPING:
-                place = around[-1][1]
+                _, place, doubtful = around[-1]
                 marks = " ".join("".join(m) for m in _MARKING.findall(tag["rest"])).lower()
-                if name != "body" and (SIDE_NAMES.search(marks) or name in SIDE_ELEMENTS and not (name == "header" and place == 1)):
+                if name == "main" or name == "article" and (place == 0 or place < 0 and doubtful) and not names_side(marks):
+                    place, doubtful, article_seen = 1, False, True
+                elif name != "body" and (names_side(marks) or name in SIDE_ELEMENTS and not (name == "header" and place == 1)):
+                    doubtful = (doubtful or place == 0) and not article_seen and (name == "form" or name not in SIDE_ELEMENTS)
                     place = -1
-                elif place == 0 and name in ("article", "main"):
-                    place = 1
-                around.append((name, place))
+                around.append((name, place, doubtful))
                 is_open[name] += 1
     end_block()
     return blocks
@@ -149,6 +162,11 @@ LABELLED_PAGES: tuple[tuple[tuple[str, int], ...], ...] = (
         ("<section class='sidebar widget'><p>Other readers also looked at these stories from the last few days.</p></section>", 0),
         ("<form><p>Leave your address and we will write to you once a week with all the news.</p></form>", 0),
     ),
+    (
+        ("<div class='content has-sidebar'><div class='article-header'><h1>Title of the long story</h1></div>", 1),
+        (f"<p>{_LONG * 3}</p><p>{_LONG * 2}</p>", 1),
+        ("<div class='sidebar'><p>Other readers also looked at these stories from the last few days.</p></div></div>", 0),
+    ),
 )
 
 

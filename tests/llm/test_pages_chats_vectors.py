@@ -31,6 +31,13 @@ def test_labelled_pages_are_learned(tree):
                 assert (block.text in kept) == bool(label), block.text[:60]
 
 
+@pytest.mark.parametrize("around", ["div class='content has-sidebar'", "div class='search-page'", "form id=page", "div id=share"])
+def test_article_inside_a_misleading_element_is_kept(around, tree):
+    """Made-up page; the teaser after the article stays out."""
+    page = f"<nav>Home</nav><{around}><article><div class='article-header'><h1>Title</h1></div><p>Some text.</p></article><div class=related><article>Teaser</article></div>"
+    assert page_text.main_text(page, tree) == "Title\n\nSome text."
+
+
 @pytest.mark.parametrize("page", ["<", "<!-- open", "<p title='open", "<script>x", "a<b c", "</div></div>x", "<div>" * 5000])
 def test_broken_markup_is_read(page, tree):
     assert isinstance(page_text.main_text(page, tree), str)
