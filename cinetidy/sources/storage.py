@@ -69,7 +69,7 @@ def latest_complete_version(spark: SparkSession, table_dir: str) -> str | None:
     return None
 
 
-def _batch_folders(spark: SparkSession, base_dir: str) -> dict[int, str]:
+def batch_folders(spark: SparkSession, base_dir: str) -> dict[int, str]:
     """Complete per-batch folders ``b-<batch id>-<attempt>``, one per batch id."""
     found: dict[int, str] = {}
     for name in list_dirs(spark, base_dir):
@@ -100,5 +100,5 @@ def write_batch_once(df, base_dir: str, batch_id: int) -> bool:
 
 def batch_paths(spark: SparkSession, base_dir: str) -> list[str]:
     """The complete batch folders under ``base_dir``, in batch order."""
-    found = _batch_folders(spark, base_dir)
+    found = batch_folders(spark, base_dir)
     return [found[k] for k in sorted(found)]
