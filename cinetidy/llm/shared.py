@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +48,21 @@ def span_list(spans: Column) -> Column:
         ),
         ",",
     )
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` gives for every item of an array and all items before it.
+
+    Each pass combines every item with the one twice as far back as in the pass before,
+    so n items take about log2(n) linear passes and no array grows item by item.
+    ``combine(earlier, later)`` must not depend on how the items are grouped; null counts
+    as no item.
+    """
+    distances = F.array(*(F.lit(1 << i) for i in range(31)))
+
+    def one_pass(items: Column, distance: Column) -> Column:
+        shifted = F.concat(F.transform(F.slice(items, F.lit(1), distance), lambda x: F.when(F.lit(False), x)), F.slice(items, F.lit(1), F.size(items) - distance))
+        return F.zip_with(shifted, items, lambda a, b: F.when(a.isNull(), b).when(b.isNull(), a).otherwise(combine(a, b)))
+
+    # A one-element array keeps the values from being computed again at every use.
+    return F.transform(F.array(values), lambda v: F.aggregate(F.filter(distances, lambda d: d < F.size(v)), v, one_pass))[0]
