@@ -31,7 +31,7 @@ _TAG = re.compile(
     re.DOTALL,
 )
 #: Elements whose content is not page text.
-HIDDEN = frozenset("head script style title noscript template textarea select button svg iframe object math canvas audio video".split())
+HIDDEN = frozenset("script style title noscript template textarea select button svg iframe object math canvas audio video".split())
 #: Elements that run inside a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that group blocks and so can mark them.
@@ -44,6 +44,8 @@ SIDE_NAMES = re.compile(
 LAYOUT_NAMES = re.compile(
     r"(?:^|[^a-z])(?:has|with|no|without|layout|open|closed|collapsed)(?:[^a-z]|$)|^(?:article|content|entry|main|post|story)[-_]+header$"
 )
+#: Words that side elements have in their names beside what they are.
+WRAPPER_WORDS = frozenset("area article bar block body bottom box btn button buttons center container content entry form group icons inner items left link links list main outer page panel post posts right row section site slot stories thread top wrap wrapper".split())
 _MARKING = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
@@ -56,9 +58,19 @@ class Block:
     place: int
 
 
-def names_side(marks: str) -> bool:
-    """Whether one of the classes, ids and roles of an element names a side element."""
-    return any(SIDE_NAMES.search(mark) and not LAYOUT_NAMES.search(mark) for mark in marks.split())
+def names_side(marks: str, in_article: bool = False) -> bool:
+    """Whether one of the classes, ids and roles of an element names a side element.
+
+    Within an article a section about a search or a history may be named after it, so there
+    the name must consist of such words only, and headers belong to the article."""
+
+    def is_side(mark: str) -> bool:
+        if not SIDE_NAMES.search(mark) or LAYOUT_NAMES.search(mark):
+            return False
+        parts = [part for part in re.split(r"[^a-z]+", mark) if part not in WRAPPER_WORDS | {""}]
+        return not in_article or parts != ["header"] and all(map(SIDE_NAMES.search, parts))
+
+    return any(map(is_side, marks.split()))
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -114,7 +126,7 @@ def text_blocks(page: str | None) -> list[Block]:
                 marks = " ".join("".join(m) for m in _MARKING.findall(tag["rest"])).lower()
                 if name == "main" or name == "article" and (place == 0 or place < 0 and doubtful) and not names_side(marks):
                     place, doubtful, article_seen = 1, False, True
-                elif name != "body" and (names_side(marks) or name in SIDE_ELEMENTS and not (name == "header" and place == 1)):
+                elif name != "body" and (names_side(marks, place == 1) or name in SIDE_ELEMENTS and not (name == "header" and place == 1)):
                     doubtful = (doubtful or place == 0) and not article_seen and (name == "form" or name not in SIDE_ELEMENTS)
                     place = -1
                 around.append((name, place, doubtful))
@@ -167,6 +179,22 @@ LABELLED_PAGES: tuple[tuple[tuple[str, int], ...], ...] = (
         (f"<p>{_LONG * 3}</p><p>{_LONG * 2}</p>", 1),
         ("<div class='sidebar'><p>Other readers also looked at these stories from the last few days.</p></div></div>", 0),
     ),
+    # Pages that begin or end with their text, down to a single paragraph.
+    (("<article><h1>Rain</h1><p>It rained.</p>", 1),),
+    ((f"<article><p>{_LONG}</p>", 1),),
+    (("<article><p>Rain.</p></article>", 1),),
+    ((f"<p>{_LONG}</p>", 1),),
+    (("<p>One short paragraph and no more.</p>", 1),),
+    ((f"<h1>Rain</h1><p>{_LONG}</p><p>{_LONG * 2}</p>", 1),),
+    ((f"<h1>Rain</h1><p>{_LONG}</p><p>It stopped.</p>", 1),),
+    (
+        ("<nav><a href='/'>Home</a></nav>", 0),
+        (f"<main><h1>Rain</h1><p>{_LONG}</p><p>{_LONG} <a href='/m'>Map</a></p>", 1),
+    ),
+    (
+        ("<div><a href='/'>Start</a> <a href='/a'>About us</a></div>", 0),
+        (f"<div><h1>Rain</h1><p>{_LONG * 2}</p><p>{_LONG}</p></div>", 1),
+    ),
 )
 
 

@@ -38,6 +38,25 @@ def test_article_inside_a_misleading_element_is_kept(around, tree):
     assert page_text.main_text(page, tree) == "Title\n\nSome text."
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><p>Only one.</p></article>", "Only one."),
+        ("<body><article><h1>Rain</h1><p>It rained.</p><p>It stopped.</p>", "Rain\n\nIt rained.\n\nIt stopped."),
+        ("<html><head><title>No</title><meta charset=utf8><body><p>No end of the head.</p>", "No end of the head."),
+        ("<p>Bare text.</p>", "Bare text."),
+    ],
+)
+def test_text_at_the_edges_of_a_page_is_kept(page, text, tree):
+    assert page_text.main_text(page, tree) == text
+
+
+@pytest.mark.parametrize("name, kept", [("related-work", 1), ("search-algorithms", 1), ("social-history", 1), ("page-header", 1), ("news-header", 1), ("related-posts", 0), ("share", 0), ("ad-box", 0), ("comment-list comments", 0)])
+def test_sections_of_an_article_named_like_side_elements(name, kept, tree):
+    page = f"<article><h1>Title</h1><section class='{name}'><p>Text of the section.</p></section><p>Last.</p></article>"
+    assert page_text.main_text(page, tree) == "\n\n".join(["Title", *["Text of the section."] * kept, "Last."])
+
+
 @pytest.mark.parametrize("page", ["<", "<!-- open", "<p title='open", "<script>x", "a<b c", "</div></div>x", "<div>" * 5000])
 def test_broken_markup_is_read(page, tree):
     assert isinstance(page_text.main_text(page, tree), str)
