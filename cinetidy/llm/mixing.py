@@ -8,6 +8,11 @@ upper limits: a category below its limit is left as it is. Documents are summed
 into cells, one per combination of named categories, so there are never more cells than
 the targets allow, however large the corpus or however many sources it has.
 
+A scarce category cannot reach its target without most other documents being thrown away.
+So the sample keeps at least the share ``least_kept`` of the tokens that the limits allow:
+scarce categories then stay below their targets, and the others divide what they leave. The
+plan names the targets that are missed.
+
 Iterative proportional fitting scales the cells' tokens along each kind in turn until
 all three sets of shares hold. A cell's wanted tokens divided by its present tokens,
 scaled so that the largest is one, is the probability with which its documents are kept.
@@ -21,14 +26,14 @@ are left out and the others scaled up. Null and empty texts count one token.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetidy.llm.shared import free_name, read_table
+from cinetidy.llm.shared import free_name, read_table, saved
 
 OTHER = "other"
 KINDS = ("source", "lang", "topic")
@@ -44,20 +49,25 @@ TOPIC_WORDS = {
 class MixTargets:
     """Shares of tokens by category; what is missing to one belongs to all others. If
     nothing is missing, the others keep their present share. For the kinds in ``limits``
-    the shares are upper limits."""
+    the shares are upper limits. Sources that ``source`` doesn't name are limited to
+    ``largest_source``, or to twice an even share where there are few sources."""
 
     source: dict[str, float]
     lang: dict[str, float]
     topic: dict[str, float]
     limits: tuple[str, ...] = ()
+    largest_source: float | None = None
+    least_kept: float = 0.0
 
 
-#: The largest source at a twentieth at most, English at 60 percent, hardly any insults.
+#: No source over a fifth, English at 60 percent, hardly any insults.
 DEFAULT_TARGETS = MixTargets(
-    source={"src0": 0.05},
+    source={},
     lang={"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1},
     topic={"insults": 0.01},
     limits=("source", "topic"),
+    largest_source=0.2,
+    least_kept=0.8,
 )
 
 
@@ -98,9 +108,9 @@ def shares_with_other(present: np.ndarray, own: np.ndarray) -> np.ndarray:
 
 
 def shares_within_limits(present: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """Shares of the named categories and, last, of all others: as at present, but with
-    every named category above its share in ``most`` brought down to it."""
-    most, held = np.array([*most, 1.0]), np.zeros(len(present), bool)
+    """Shares as in ``present``, but with every category above its share in ``most`` brought
+    down to it. ``most`` may leave out the last category, which then has no limit."""
+    most, held = np.array([*most, 1.0])[: len(present)], np.zeros(len(present), bool)
     while True:
         free = np.where(held, 0, present)
         shares = np.where(held, most, free * (1 - most[held].sum()) / max(free.sum(), 1e-300))
@@ -110,6 +120,15 @@ def shares_within_limits(present: np.ndarray, most: np.ndarray) -> np.ndarray:
         held |= above
 
 
+def shares_within_supply(present: np.ndarray, own: np.ndarray, has: np.ndarray) -> np.ndarray:
+    """As ``shares_with_other``, but no category gets more than it ``has``. What a named one
+    lacks goes to the other named ones first, and then to all others."""
+    shares = shares_with_other(present, own)
+    named = max(1 - shares[-1], 1e-300)
+    within = shares_within_limits(np.array([*shares[:-1], 0.0]) / named, has[:-1] / named)[:-1] * named
+    return np.array([*within, 1 - within.sum()])
+
+
 def rake(tokens: np.ndarray, shares: Sequence[np.ndarray | Callable[[np.ndarray], np.ndarray]], tolerance: float = 1e-9) -> np.ndarray:
     """Scale ``tokens`` until its sums along every axis have the given shares.
 
@@ -133,12 +152,69 @@ def rake(tokens: np.ndarray, shares: Sequence[np.ndarray | Callable[[np.ndarray]
     return wanted
 
 
+def _kept(tokens: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The share of every cell to keep, the largest being one."""
+    ratio = np.divide(wanted, tokens, out=np.zeros_like(wanted), where=tokens > 0)
+    return ratio / max(ratio.max(), 1e-300)
+
+
+def fitted(tokens: np.ndarray, targets: MixTargets, tolerance: float = 1e-6) -> np.ndarray:
+    """The share of every cell of ``tokens`` to keep, so that the targets hold as far as
+    ``least_kept`` allows. Axes are the ``KINDS``, the last category of each is ``other``."""
+    own = {kind: np.array(list(getattr(targets, kind).values()), float) for kind in KINDS}
+    limits = {kind: partial(shares_within_limits, most=own[kind]) for kind in targets.limits}
+    free = _kept(tokens, rake(tokens, [limits.get(kind, lambda present: present) for kind in KINDS]))
+    allowed = tokens * free
+
+    def with_at_least(total: float) -> np.ndarray:
+        """Fit with no share above what its category has in a sample of ``total`` tokens."""
+        shares = []
+        for axis, kind in enumerate(KINDS):
+            has = allowed.sum(axis=tuple(i for i in range(len(KINDS)) if i != axis)) / max(total, 1e-300)
+            shares.append(limits.get(kind) or partial(shares_within_supply, own=own[kind], has=has))
+        return _kept(tokens, rake(tokens, shares))
+
+    least = targets.least_kept * allowed.sum()
+    kept = with_at_least(least)
+    if (kept * tokens).sum() >= least * (1 - tolerance):
+        return kept
+    # Where scarce categories overlap, the sample must be made larger to keep enough.
+    low, high, kept = least, allowed.sum(), free
+    while high - low > 1e-3 * high:
+        middle = (low + high) / 2
+        tried = with_at_least(middle)
+        low, high, kept = (low, middle, tried) if (tried * tokens).sum() >= least else (middle, high, kept)
+    return kept
+
+
+def missed_targets(tokens: np.ndarray, kept: np.ndarray, targets: MixTargets) -> list[str]:
+    """``kind name: share of target`` for every target that is missed by over a hundredth of
+    itself. Upper limits are missed from above only."""
+    sample, missed = tokens * kept, []
+    for axis, kind in enumerate(KINDS):
+        shares = sample.sum(axis=tuple(i for i in range(len(KINDS)) if i != axis)) / max(sample.sum(), 1e-300)
+        for (name, target), share in zip(getattr(targets, kind).items(), shares):
+            if share > 1.01 * target or share < 0.99 * target and kind not in targets.limits:
+                missed.append(f"{kind} {name}: {share:.3g} of {target:.3g}")
+    return missed
+
+
+def _with_source_limits(counted: DataFrame, targets: MixTargets) -> MixTargets:
+    """``targets`` with a limit for every source that may come above ``largest_source``.
+    That can only be a source with a quarter of it now, so there are few."""
+    if targets.largest_source is None:
+        return targets
+    sources = counted.where("source is not null").groupBy("source").agg(F.sum("n_tokens").alias("n_tokens"))
+    total, n_sources = sources.agg(F.sum("n_tokens"), F.count("*")).first()
+    most = max(targets.largest_source, 2 / max(n_sources, 1))
+    large = sources.where(F.col("n_tokens") >= most / 4 * (total or 0)).orderBy("source").collect()
+    return replace(targets, source={row["source"]: most for row in large} | targets.source)
+
+
 def sampling_plan(docs: DataFrame, targets: MixTargets = DEFAULT_TARGETS) -> DataFrame:
     """``docs`` plus one struct column, the last: ``topic``, ``n_tokens``,
-    ``probability`` and the decision ``selected``."""
-    spark = docs.sparkSession
+    ``probability``, the decision ``selected``, and ``missed_targets`` of the whole plan."""
     name = free_name(docs, "mix")
-    named = {kind: [*getattr(targets, kind), OTHER] for kind in KINDS}
 
     def category(kind: str, value: Column) -> Column:
         known = list(getattr(targets, kind))
@@ -150,36 +226,37 @@ def sampling_plan(docs: DataFrame, targets: MixTargets = DEFAULT_TARGETS) -> Dat
         F.struct(
             topic.alias("topic"),
             tokens_of(F.col("text")).alias("n_tokens"),
-            category("source", F.col("source").cast("string")).alias("source"),
+            F.col("source").cast("string").alias("source"),
             category("lang", F.col("lang").cast("string")).alias("lang"),
         ),
     )
-    cells = (
+    counted = saved(
         facts.select(f"{name}.source", f"{name}.lang", category("topic", F.col(f"{name}.topic")).alias("topic"), f"{name}.n_tokens")
         .groupBy(*KINDS)
-        .agg(F.sum("n_tokens").alias("n_tokens"))
+        .agg(F.sum("n_tokens").alias("n_tokens")),
+        "mix",
     )
+    targets = _with_source_limits(counted, targets)
+    named = {kind: [*getattr(targets, kind), OTHER] for kind in KINDS}
+    cells = counted.groupBy(category("source", F.col("source")).alias("source"), "lang", "topic").agg(F.sum("n_tokens").alias("n_tokens"))
     tokens = np.zeros([len(named[kind]) for kind in KINDS])
     for row in cells.collect():
         tokens[tuple(named[kind].index(row[kind]) for kind in KINDS)] = row["n_tokens"]
-    shares = []
-    for kind in KINDS:
-        own = np.array(list(getattr(targets, kind).values()), float)
-        shares.append(partial(shares_within_limits, most=own) if kind in targets.limits else partial(shares_with_other, own=own))
-    wanted = rake(tokens, shares)
-    ratio = np.divide(wanted, tokens, out=np.zeros_like(wanted), where=tokens > 0)
-    probabilities = ratio / max(ratio.max(), 1e-300)
+    probabilities = fitted(tokens, targets)
 
     keep = F.create_map(
         *(F.lit(x) for at, p in np.ndenumerate(probabilities) for x in ("\t".join(named[k][i] for k, i in zip(KINDS, at)), float(p)))
     )
     mix = F.col(name)
-    cell = F.concat_ws("\t", mix["source"], mix["lang"], category("topic", mix["topic"]))
+    cell = F.concat_ws("\t", category("source", mix["source"]), mix["lang"], category("topic", mix["topic"]))
     draw = F.xxhash64("doc_id", "text").bitwiseAND((1 << 53) - 1) / float(1 << 53)
     probability = keep[cell]
     return facts.withColumn(
         name,
-        F.struct(mix["topic"].alias("topic"), mix["n_tokens"].alias("n_tokens"), probability.alias("probability"), (draw < probability).alias("selected")),
+        F.struct(
+            mix["topic"].alias("topic"), mix["n_tokens"].alias("n_tokens"), probability.alias("probability"), (draw < probability).alias("selected"),
+            F.lit("; ".join(missed_targets(tokens, probabilities, targets))).alias("missed_targets"),
+        ),
     )
 
 
