@@ -100,7 +100,8 @@ def _search_part(k: int):
                 footrule = (np.maximum(theirs, own) - np.minimum(theirs, own)).sum(axis=1, dtype=np.uint32)
                 best = max(RERANKED_LEAST, int(RERANKED_SHARE * len(ids)))
                 here = here[np.argsort(footrule, kind="stable")[:best]]
-                scores = vectors[here] @ vector
+                # Summed row by row: a matrix product may round equal vectors differently.
+                scores = (vectors[here] * vector).sum(axis=1)
                 top = np.lexsort((ids[here], -scores))[:k]
                 found += [(query, i, s) for i, s in zip(ids[here][top], scores[top])]
         columns = list(zip(*found)) if found else [[], [], []]

@@ -131,6 +131,18 @@ def test_neighbours_against_all_pairs(spark):
     assert hits / (20 * len(found)) >= 0.9
 
 
+@pytest.mark.parametrize("n", [203, 206, 301])
+def test_equal_vectors_come_in_order_of_id(spark, n):
+    """Of the nearest, 40 are the same vector; those with the smallest ids must be found."""
+    pick = np.random.default_rng(n)
+    data = pick.normal(size=(n, 64)).astype(np.float32)
+    same = sorted(pick.choice(np.arange(1, n), 40, replace=False).tolist())
+    data[same] = 3 * data[0]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(data)]
+    found = neighbours.nearest(vectors(spark, rows).repartition(3), F.col("id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == same[:20] and len({r["score"] for r in found}) == 1
+
+
 def test_few_and_no_vectors(spark):
     few = vectors(spark, [(0, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 1.0], 0)])
     assert [r["vec_id"] for r in neighbours.nearest(few, F.col("id") == 0).orderBy("rank").collect()] == [2, 1]
