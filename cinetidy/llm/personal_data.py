@@ -27,10 +27,25 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Row
 from pyspark.sql import functions as F
 
-from cinetidy.llm.shared import read_table, saved, sha256_of, span_list
+from cinetidy.llm.shared import read_table, running, saved, sha256_of, span_list
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-FIRST_NAMES = "Alice|Anna|Carlos|Charles|Daniel|David|Elena|Emma|Hans|James|Jean|John|Jose|Julia|Karl|Laura|Maria|Marie|Mary|Michael|Paul|Peter|Pierre|Robert|Sarah|Sofia|Thomas|William"
+#: Common first names of several languages.
+FIRST_NAMES = "|".join("""
+Ahmed Aisha Alejandro Alexander Alice Amelia Amir Ana Andrea Andrew Anita Anna Anne Anthony Antonio Arthur Ayşe
+Barbara Ben Bernd Björn Brian Carlos Carmen Caroline Catherine Charles Charlotte Chen Chloé Christian Christine Claire Claudia
+Daniel David Deborah Diego Dimitri Dieter Dorothy Edward Elena Élise Elizabeth Emily Emma Eric Ernst Eva Fatima Fernando
+Francesca Francisco Franz François Friedrich Fritz Gabriel George Giovanni Giulia Günter Hannah Hans Heike Heinrich Helen Helga
+Henry Hiroshi Ibrahim Ingrid Isabel Ivan Jacques Jakob James Jan Jane Javier Jean Jennifer Jessica João John Jonas José Joseph
+Juan Julia Jürgen Karen Karin Karl Katarzyna Katharina Kevin Klaus Kofi Krzysztof Lars Laura Léa Lena Linda Louis Lucas Lucía
+Luis Łukasz Manuel Margaret Maria María Marie Mark Markus Martin Mary Matthew Maximilian Mehmet Michael Michelle Miguel Mohammed
+Monika Nancy Natalia Nicolas Nicole Nina Noah Olga Oliver Olivia Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre
+Priya Rachel Rafael Ravi Rebecca Richard Robert Rosa Ruth Samuel Sandra Sara Sarah Sebastian Sofia Søren Stefan Stephen Susan
+Sven Theresa Thomas Ursula Uwe Wei Werner William Wolfgang Yuki Yusuf Zoë
+""".split())
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra|Señor|Señora|Don|Doña"
+#: A capitalised word in any letters, with parts like O' and a hyphen.
+_CAPITALISED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}?[\p{L}\p{M}]++)*+"
 
 
 @dataclass(frozen=True)
@@ -70,14 +85,20 @@ KINDS = (
     Kind("local_phone", r"(?<![0-9+().-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-. ][0-9]{4}(?![0-9-])", r"^\(?[2-9]", r"^\(?(?:800|888|877)"),
     Kind("tax_number", r"(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9.-])", r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)", r"^$"),
     Kind("bank_account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b", r"^[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4} ?[0-9]{4}", r"^(?:AT|BE|CH|DE|ES|FR|GB|IT|NL|PL)"),
-    Kind("name", rf"\b(?:(?:Mr|Mrs|Ms|Dr|Prof)\. [A-Z][a-z]+|(?:{FIRST_NAMES}) [A-Z][a-z]+)\b(?: [A-Z][a-z]+\b)?", r"^\w+\.? [A-Z][a-z]{2,}", rf"\b(?:{FIRST_NAMES})\b"),
+    Kind(
+        "name",
+        # Capitalised words alone are mostly places, titles or, in German, nouns.
+        rf"(?<![\p{{L}}\p{{M}}0-9'’-])(?:(?:{TITLES})\.? {_CAPITALISED}|(?:{FIRST_NAMES})(?:-{_CAPITALISED})? {_CAPITALISED})(?: {_CAPITALISED})?",
+        r"^[^ ]{2,} [^ ]{2,}",
+        rf"(?:^| )(?:{FIRST_NAMES})[ -]",
+    ),
 )
 
 BEFORE_PERSONAL = r"(?i)\b(?:account|address|by|call|card|cell|contact|dear|email|e-mail|fax|iban|from|login|mail|mobile|name|phone|social security|ssn|tel|telephone|visa|write to)\W*$"
 BEFORE_OTHER = r"(?i)\b(?:build|figure|invoice|isbn|issn|item|model|no|number|order|page|part|ref|release|section|serial|table|version)\W*$"
 CONTEXT = 40
 VOTERS = ("form", "listed", "context", "apart")
-FEATURES = ("length", "digits", "capitals", "context", "apart", *(f"is_{kind.name}" for kind in KINDS))
+FEATURES = ("length", "digits", "capitals", *VOTERS, *(f"is_{kind.name}" for kind in KINDS))
 
 
 def _digits(value: Column) -> Column:
@@ -99,22 +120,16 @@ def _vote(yes: Column, no: Column) -> Column:
 
 def _proposals(text: Column, kind: Kind) -> Column:
     """All valid matches of one kind with their votes and features. The gaps between the
-    matches give their positions."""
+    matches give their positions and what stands around them."""
 
     def placed(parts: Column) -> Column:
-        pairs = F.zip_with(
-            parts["found"],
-            F.slice(parts["gaps"], F.lit(1), F.size(parts["found"])),
-            lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")),
-        )
-        none = F.array().cast("array<struct<start:int,value:string>>")
-
-        def add(done: Column, pair: Column) -> Column:
-            start = done["at"] + pair["gap"]
-            new = F.array(F.struct(start.alias("start"), pair["value"].alias("value")))
-            return F.struct((start + F.length(pair["value"])).alias("at"), F.concat(done["spans"], new).alias("spans"))
-
-        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+        """Positions are running sums, so many matches take little more than linear time."""
+        found, gaps, n = parts["found"], parts["gaps"], F.size(parts["found"])
+        before = F.zip_with(F.concat(F.array(F.lit("")), F.slice(found, F.lit(1), n - 1)), F.slice(gaps, F.lit(1), n), lambda value, gap: F.right(F.concat(value, gap), F.lit(CONTEXT)))
+        after = F.zip_with(F.slice(gaps, F.lit(2), n), F.concat(F.slice(found, F.lit(2), n), F.array(F.lit(""))), lambda gap, value: F.left(F.concat(gap, value), F.lit(1)))
+        ends = running(F.zip_with(found, F.slice(gaps, F.lit(1), n), lambda value, gap: F.length(value) + F.length(gap)), lambda a, b: a + b)
+        spans = F.arrays_zip(found.alias("value"), ends.alias("end"), before.alias("before"), after.alias("after"))
+        return F.when(n > 0, spans).otherwise(F.array().cast("array<struct<value:string,end:int,before:string,after:string>>"))
 
     def valid(span: Column) -> Column:
         checks = [F.length(_digits(span["value"])).between(*kind.digits)]
@@ -125,14 +140,11 @@ def _proposals(text: Column, kind: Kind) -> Column:
         return reduce(lambda a, b: a & b, checks)
 
     def described(span: Column) -> Column:
-        value, start = span["value"], span["start"]
-        end = start + F.length(value)
-        before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
-        after = F.substring(text, end + 1, F.lit(1))
+        value, end, before, after = (span[c] for c in ("value", "end", "before", "after"))
         tied = before.rlike(r"[\p{L}0-9_=/@]$") | after.rlike(r"^[\p{L}0-9_=/@]")
         return F.struct(
             F.lit(kind.name).alias("kind"),
-            start.cast("long").alias("start"),
+            (end - F.length(value)).cast("long").alias("start"),
             end.cast("long").alias("end"),
             _vote(value.rlike(kind.form), ~value.rlike(kind.form)).alias("form"),
             _vote(value.rlike(kind.known), F.lit(False)).alias("listed"),
@@ -199,14 +211,14 @@ def train_classifier(spans: DataFrame) -> list[float] | None:
     plain = ["length", "digits", "capitals"]
     counted = spans.groupBy("kind", *VOTERS, *plain).agg(F.count("*").alias("n")).join(F.broadcast(soft), ["kind", *VOTERS])
     table = counted.select(
-        *plain, "context", "apart", *((F.col("kind") == kind.name).cast("int").alias(f"is_{kind.name}") for kind in KINDS),
+        *plain, *VOTERS, *((F.col("kind") == kind.name).cast("int").alias(f"is_{kind.name}") for kind in KINDS),
         F.explode(F.array(
             F.struct(F.lit(1.0).alias("label"), (F.col("n") * F.col("likely")).alias("weight")),
             F.struct(F.lit(0.0).alias("label"), (F.col("n") * (1 - F.col("likely"))).alias("weight")),
         )).alias("case"),
     ).select("*", "case.*").coalesce(1)
     model = LogisticRegression(weightCol="weight", regParam=1e-4).fit(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table))
-    return [*model.coefficients.tolist(), model.intercept]
+    return [*model.coefficients.toArray().tolist(), model.intercept]
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
