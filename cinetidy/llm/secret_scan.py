@@ -48,24 +48,39 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}", min_length=16),
 )
 
+#: Between the marks of a key: a line break, written out or escaped, or any white space.
+_BREAK = r"(?:\s|\\+[nrt])*+"
+#: Base64 has runs of letters and digits, where prose has words.
+_KEY_LIKE = r"(?=[A-Za-z0-9+/]{16})(?=[A-Za-z+/]{0,63}[0-9])"
+_BASE64 = r"(?=[A-Za-z]*+[0-9+/=])[A-Za-z0-9+/=]++"
+
 #: A private key reaches to its END line, whatever stands between: headers of encrypted
 #: keys, escaped line breaks, quotes of source code. Only five dashes cannot, so each text is
-#: read once. A key cut off before that line reaches as far as headers and base64 go.
+#: read once. A key cut off before that line reaches as far as headers and base64 go. A
+#: BEGIN mark that no key follows is only talked about and stands alone.
 PRIVATE_KEY = (
     r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----"
-    r"(?:(?:[^-]|-(?!----))*+-----END \1PRIVATE KEY-----"
-    r"|(?:(?:\s|\\+[nrt])*+[A-Za-z][A-Za-z-]*+:[^\r\n\\]*+)*+[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?)"
+    rf"(?:(?=(?:[^-]|-(?!----))*?{_KEY_LIKE})(?:[^-]|-(?!----))*+-----END \1PRIVATE KEY-----"
+    rf"|(?:{_BREAK}[A-Za-z][A-Za-z-]*+:[^\r\n\\]*+)*+{_BREAK}{_KEY_LIKE}{_BASE64}(?:{_BREAK}{_BASE64})*+"
+    rf"(?:{_BREAK}-----END [A-Z ]{{0,20}}PRIVATE KEY-----)?)?"
 )
 
 #: Credentials with a fixed public format.
 FORMAT_RULES = (
     SecretRule("private_key", PRIVATE_KEY),
     SecretRule("git_token", r"\b(?:ghp|gho|ghu|ghs|ghr)_[A-Za-z0-9]{36,}"),
+    SecretRule("git_token", r"\bgithub_pat_[A-Za-z0-9_]{22,}"),
     SecretRule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{20,}"),
     SecretRule("payment_key", r"\b[sr]k_live_[A-Za-z0-9]{20,}"),
     SecretRule("map_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     SecretRule("web_token", r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    SecretRule("url_login", r"://[^\s/:@]++:[^\s/:@]{4,}+@"),
+    SecretRule("url_login", r"://[^\s/:@]*+:[^\s/:@]{4,}+@"),
+    SecretRule(
+        "secret_key",
+        r"""(?i:secret[_-]?(?:access[_-]?)?key)["']?\x20*(?:=>|[:=])\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=1,
+        min_length=12,
+    ),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
