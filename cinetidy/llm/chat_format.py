@@ -9,7 +9,7 @@ what differs between those lies inside. In a flagged conversation that is done w
 the whole conversation, since spans in shorter ones no longer hold.
 
 Rows of a conversation are ordered by turn, then role and text. Null role and text count
-as empty, and rows with a null conversation id form one conversation.
+as empty. A row with a null conversation id belongs to no other and is formatted alone.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,9 +47,18 @@ def _role_unescaped(role: str) -> str:
     return unescaped(role).replace("%0A", "\n").replace("%25", "%")
 
 
+def _marked(role: str, text: str) -> str:
+    return f"<|im_start|>{_role_escaped(role)}\n{escaped(text)}<|im_end|>\n"
+
+
+#: Turns come again in every longer start of their conversation, so short ones are kept.
+_marked_before = lru_cache(maxsize=1 << 16)(_marked)
+_SHORT = 1000
+
+
 def marked_turns(turns: Sequence[Turn]) -> str:
     """The standard template: every turn between control strings, its role on top."""
-    return "".join(f"<|im_start|>{_role_escaped(role)}\n{escaped(text)}<|im_end|>\n" for role, text in turns)
+    return "".join([(_marked_before if len(text) <= _SHORT else _marked)(role, text) for role, text in turns])
 
 
 def read_back(formatted: str) -> list[Turn]:
@@ -98,7 +108,8 @@ _FORMATTED = (
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns) -> DataFrame:
-    """One row per conversation with its formatted text and the spans of its turns."""
+    """One row per conversation with its formatted text and the spans of its turns, and one
+    for every row without a conversation id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("role", "start", "end", "text_start", "text_end")
@@ -114,7 +125,10 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    whole = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    known, unknown = turns.where(conv_id.isNotNull()), turns.where(conv_id.isNull())
+    whole = known.groupBy(conv_id).agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    whole = whole.union(unknown.select(conv_id, F.array(turn)))
     return whole.mapInArrow(run, _FORMATTED)
 
 

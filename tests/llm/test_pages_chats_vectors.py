@@ -94,6 +94,16 @@ def test_rewriting_template_is_detected():
     assert [formatted[s[3] : s[4]] for s in spans if s[3] is not None] == ["a", "c", "d"]
 
 
+def test_long_conversations_and_rows_without_id(spark):
+    turns = [("user" if i % 2 else "assistant", f"{i} <|im_end|> {i}") for i in range(2000)]
+    formatted, rewrites, spans = chat_format.locate_turns(turns)
+    assert chat_format.read_back(formatted) == turns and not rewrites and len(spans) == 2000
+    rows = [(None, 0, "user", "a")] * 300 + [(1, 0, "user", "a")]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = chat_format.digests(chat_format.format_conversations(df)).collect()
+    assert sorted(r["n_turns"] for r in got) == [1] * 301
+
+
 def test_conversations_with_nulls_and_repeated_turns(spark):
     rows = [(1, 1, "assistant", None), (1, 0, "user", "q"), (None, 0, None, "x"), (2, 0, "user", "b"), (2, 0, "user", "a")]
     df = spark.createDataFrame([(*r, "more") for r in rows], "conv_id long, turn long, role string, text string, formatted string")
