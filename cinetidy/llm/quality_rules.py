@@ -27,6 +27,8 @@ from cinetidy.llm.shared import read_table
 
 WINDOW = 8
 COMMON_WORDS = 50
+#: Word sketches of a language are merged in this many groups before they meet.
+SKETCH_GROUPS = 256
 #: Character classes by the bytes of UTF-8 text; a continuation byte belongs to none.
 CLASSES = (
     b"abcdefghijklmnopqrstuvwxyz",
@@ -162,7 +164,8 @@ def language_references(
 
     Copies are merged in every task before the shuffle, so a text with many copies burdens
     no single task. Both histograms are sums, added up in every task as well. Common words
-    come from a frequent-items sketch, so the long tail of rare words is never shuffled.
+    come from frequent-items sketches, so the long tail of rare words is never shuffled. They
+    are merged in two steps, so no task receives one from every other task.
     What reaches the driver is one row of fixed size per language.
     """
 
@@ -185,11 +188,11 @@ def language_references(
     )
     words = (
         known.select("lang", F.explode(F.split(F.lower("text"), r"[ \t-\r]+")).alias("word"))
+        .groupBy("lang", (F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
+        .agg(F.expr("approx_top_k_accumulate(word, 10000)").alias("sketch"), F.count(F.nullif("word", F.lit(""))).alias("n"))
         .groupBy("lang")
-        .agg(
-            F.expr(f"approx_top_k(word, {common_words + 1}, 10000)").alias("top"),
-            F.count(F.nullif("word", F.lit(""))).alias("n"),
-        )
+        .agg(F.expr("approx_top_k_combine(sketch, 10000)").alias("sketch"), F.sum("n").alias("n"))
+        .select("lang", "n", F.expr(f"approx_top_k_estimate(sketch, {common_words + 1})").alias("top"))
     )
     references = {}
     for row in classes.join(words, "lang").collect():
