@@ -4,6 +4,10 @@ Names that differ by one character become equal once the right character is left
 both (or of the longer one). So every distinct name is keyed by itself and by all its forms
 with one character left out; only names that share such a form are compared. That finds
 every pair, and a common first or last name brings no two names together.
+
+Every side of these joins grows with the number of people, and a few megabytes of names
+become hundreds once all their forms are listed. Spark would take them for small tables and
+send them whole to every executor by way of the driver, so the joins ask for a merge.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ def similar_names(names: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     keys = F.array_distinct(F.concat(F.array(F.xxhash64("form")), left_out))
     keyed = forms.select("form", F.explode(keys).alias("key"))
     one, other = keyed.withColumnRenamed("form", "form_a"), keyed.withColumnRenamed("form", "form_b")
-    pairs = one.join(other, "key").where("form_a < form_b and levenshtein(form_a, form_b, 1) = 1")
+    pairs = one.join(other.hint("merge"), "key").where("form_a < form_b and levenshtein(form_a, form_b, 1) = 1")
     return pairs.select("form_a", "form_b").distinct()
 
 
@@ -46,18 +50,19 @@ def shared_title_counts(pairs: DataFrame, credits: DataFrame) -> DataFrame:
     other's, so someone with very many credits costs no more than their namesakes have.
     """
     people = pairs.select(F.explode(F.array("nconst_a", "nconst_b")).alias("nconst")).distinct()
-    links = credits.select("nconst", "tconst").join(people, "nconst", "left_semi").distinct().checkpoint()
+    links = credits.select("nconst", "tconst").join(people.hint("merge"), "nconst", "left_semi").distinct().checkpoint()
     sizes = links.groupBy("nconst").agg(F.count(F.lit(1)).alias("n"))
     sized = pairs.select("nconst_a", "nconst_b")
     for side in ("a", "b"):
-        sized = sized.join(sizes.select(F.col("nconst").alias(f"nconst_{side}"), F.col("n").alias(f"n_{side}")), f"nconst_{side}")
+        own = sizes.select(F.col("nconst").alias(f"nconst_{side}"), F.col("n").alias(f"n_{side}"))
+        sized = sized.join(own.hint("merge"), f"nconst_{side}")
     a_first = F.col("n_a") <= F.col("n_b")
     listed = sized.select(
         "nconst_a", "nconst_b",
         F.when(a_first, F.col("nconst_a")).otherwise(F.col("nconst_b")).alias("nconst"),
         F.when(a_first, F.col("nconst_b")).otherwise(F.col("nconst_a")).alias("other"),
-    ).join(links, "nconst")
-    found = listed.join(links.withColumnRenamed("nconst", "other"), ["other", "tconst"], "left_semi")
+    ).join(links.hint("merge"), "nconst")
+    found = listed.join(links.withColumnRenamed("nconst", "other").hint("merge"), ["other", "tconst"], "left_semi")
     return found.groupBy("nconst_a", "nconst_b").agg(F.count(F.lit(1)).alias("n_shared_titles"))
 
 
@@ -72,8 +77,8 @@ def possible_duplicate_people_df(people: DataFrame, credits: DataFrame) -> DataF
     def side(letter: str) -> DataFrame:
         return named.select(*(F.col(c).alias(f"{c}_{letter}") for c in named.columns))
 
-    same = side("a").join(side("b"), (F.col("form_a") == F.col("form_b")) & (F.col("nconst_a") < F.col("nconst_b")))
-    close = side("a").join(similar_names(named), "form_a").join(side("b"), "form_b").select(same.columns)
+    same = side("a").join(side("b").hint("merge"), (F.col("form_a") == F.col("form_b")) & (F.col("nconst_a") < F.col("nconst_b")))
+    close = side("a").join(similar_names(named).hint("merge"), "form_a").join(side("b").hint("merge"), "form_b").select(same.columns)
     agree = "born_a is null or born_b is null or born_a = born_b"
     swapped = F.col("nconst_a") > F.col("nconst_b")
 
@@ -84,7 +89,7 @@ def possible_duplicate_people_df(people: DataFrame, credits: DataFrame) -> DataF
         *(ordered(name, *sides) for name in ("nconst", "name") for sides in ("ab", "ba")),
         (F.col("form_a") == F.col("form_b")).alias("same_name"),
     ).checkpoint()
-    counted = pairs.join(shared_title_counts(pairs, credits), ["nconst_a", "nconst_b"], "left")
+    counted = pairs.join(shared_title_counts(pairs, credits).hint("merge"), ["nconst_a", "nconst_b"], "left")
     return counted.select(*pairs.columns, F.coalesce("n_shared_titles", F.lit(0)).alias("n_shared_titles"))
 
 

@@ -37,6 +37,14 @@ def test_names_one_character_apart(spark):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_names_are_not_sent_whole_to_every_executor(spark, capsys):
+    """However small the names look, their forms with a character left out are not."""
+    names = spark.createDataFrame([("jon smithe",), ("jon smith",)], "form string")
+    similar_people.similar_names(names).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def exact_influence(rows):
     people = sorted({p for p, _ in rows})
     cast, titles = defaultdict(set), defaultdict(set)
