@@ -76,6 +76,16 @@ def test_influence_solves_its_equation(spark):
     assert influence.person_influence_df(none).count() == 0
 
 
+def test_influence_settles_in_few_rounds(spark, monkeypatch):
+    """Every round goes through all links, so their number decides how long large tables take."""
+    rows = [("busy", f"t{i}") for i in range(40)] + [(f"p{i % 37}", f"t{i % 40}") for i in range(150)]
+    credits = spark.createDataFrame(rows, "nconst string, tconst string")
+    rounds, group_by = [], type(credits).groupBy
+    monkeypatch.setattr(type(credits), "groupBy", lambda df, *by: (by == ("tconst",) and rounds.append(by), group_by(df, *by))[1])
+    assert influence.person_influence_df(credits).count() == 38
+    assert 0 < len(rounds) <= 18
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_trailing_profiles_match_the_feed(spark, data_root, size):
     folder = f"{data_root}/{size}"
