@@ -78,11 +78,11 @@ def test_influence_solves_its_equation(spark):
 
 def test_influence_settles_in_few_rounds(spark, monkeypatch):
     """Every round goes through all links, so their number decides how long large tables take."""
-    rows = [("busy", f"t{i}") for i in range(40)] + [(f"p{i % 37}", f"t{i % 40}") for i in range(150)]
+    rows = [(f"p{i + k}", f"t{i}") for i in range(60) for k in (0, 1)] + [("busy", f"t{i}") for i in (0, 20, 40)]
     credits = spark.createDataFrame(rows, "nconst string, tconst string")
     rounds, group_by = [], type(credits).groupBy
     monkeypatch.setattr(type(credits), "groupBy", lambda df, *by: (by == ("tconst",) and rounds.append(by), group_by(df, *by))[1])
-    assert influence.person_influence_df(credits).count() == 38
+    assert influence.person_influence_df(credits).count() == 62
     assert 0 < len(rounds) <= 18
 
 
