@@ -44,6 +44,16 @@ def test_dependencies_of_a_raw_table(spark, data_root):
     assert sorted(discovery.dependencies(df)) == plain_dependencies([r.asDict() for r in df.collect()], sorted(df.columns), 0.01)
 
 
+def test_wide_sets_settle_the_smaller_ones(spark, monkeypatch):
+    """Five unrelated columns: what four of them fail to determine needs no count for fewer."""
+    pick = random.Random(2)
+    df = spark.createDataFrame([(i, *(pick.randrange(3) for _ in range(5))) for i in range(400)], "id int, a int, b int, c int, d int, e int")
+    counted, count = [], discovery._exceptions
+    monkeypatch.setattr(discovery, "_exceptions", lambda rows, candidates: counted.extend(candidates) or count(rows, candidates))
+    assert sorted(discovery.dependencies(df)) == [(c, ("id",), 0) for c in "abcde"]
+    assert len(counted) <= 20
+
+
 def plain_changes(old, new, n_keys, columns):
     found = {}
     sides = [defaultdict(list), defaultdict(list)]
