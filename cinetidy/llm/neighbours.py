Nearest vectors: score exactly only what can be among the nearest

Symptom: the query permutation_neighbours spent most of its time in the Python search of the pivots' files, 40 of 50 task seconds over 51,282 vectors.
Evidence: for every query and file the search gathered and summed the full ranks of all shared rows and the vectors of at least 1,024 of them, to keep 20. A task profile put nearly all time there.
Fix: files with few enough rows are no longer ranked, ranks are compared with one sum instead of two and a difference, and a matrix product over each file picks the rows whose exact score can matter. Hits and scores stay bit for bit the same.
Effect: at 0.6 GB of input CPU 388 -> 318 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 181 -> 181 MB; at 6 GB of input CPU 15579 -> 4564 s, shuffle 10.20 -> 10.20 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 165 -> 39 s, peak JVM execution memory of a task 308 -> 308 MB; with hot keys, at 0.6 GB of input CPU 372 -> 273 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -18,7 +18,7 @@ that differ in length from the most common length. Equal scores go to the smalle
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +76,25 @@ def pivot_ranks(pivots: np.ndarray, longest: float | None) -> Callable[[str], Co
 _HITS = "query_id long, vec_id long, score double"
 
 
+def _nearest_orders(ranks: np.ndarray, own: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` rows of ``ranks`` with the smallest footrule distance to ``own``, the first
+    of equal ones. All rows hold the same numbers in some order, so the sum of the larger
+    of two ranks grows with their distance. With at most 256 pivots it fits 16 bits."""
+    return np.argsort(np.maximum(ranks, own).sum(axis=1, dtype=np.uint16), kind="stable")[:n]
+
+
+def _products(asked: np.ndarray, stored: np.ndarray) -> Iterator[np.ndarray]:
+    """For every asked vector its inner products with all stored ones, a few at a time."""
+    for start in range(0, len(asked), 32):
+        yield from asked[start : start + 32] @ stored.T
+
+
+def _may_lead(products: np.ndarray, rounding: float, k: int) -> np.ndarray:
+    """Which products can be among the ``k`` largest when they are summed in another order.
+    Stated as what is left out, so that sums that overflow stay in."""
+    return ~(products < np.partition(products, -k)[-k] - rounding)
+
+
 def _search_part(k: int):
     """Search one part of one pivot's file for all queries that visit it."""
 
@@ -92,18 +111,23 @@ def _search_part(k: int):
         if queries.num_rows and file.num_rows:
             pivot = file["pivot"][0].as_py()
             ids, vectors, ranks = table(file)
-            for query, vector, own in zip(*table(queries)):
+            posted = np.ascontiguousarray((ranks < POSTED).T)
+            best = max(RERANKED_LEAST, int(RERANKED_SHARE * len(ids)))
+            asked_ids, asked, asked_ranks = table(queries)
+            n = vectors.shape[1]
+            # More than a change in the order of summing can make in two products.
+            rounding = 4 * n * np.finfo(float).eps * n * np.abs(vectors).max() * np.abs(asked).max() + np.finfo(float).tiny
+            for query, vector, own, products in zip(asked_ids, asked, asked_ranks, _products(asked, vectors)):
                 # A pair that shares several files is scored only in the query's nearest.
-                nearer = np.flatnonzero(own < own[pivot])
-                here = np.flatnonzero((ids != query) & ~(ranks[:, nearer] < POSTED).any(axis=1))
-                theirs = ranks[here]
-                footrule = (np.maximum(theirs, own) - np.minimum(theirs, own)).sum(axis=1, dtype=np.uint32)
-                best = max(RERANKED_LEAST, int(RERANKED_SHARE * len(ids)))
-                here = here[np.argsort(footrule, kind="stable")[:best]]
+                here = np.flatnonzero((ids != query) & ~posted[own < own[pivot]].any(axis=0))
+                if len(here) > best:
+                    here = here[_nearest_orders(ranks.take(here, axis=0), own, best)]
+                if len(here) > k:
+                    here = here[_may_lead(products[here], rounding, k)]
                 # Summed row by row: a matrix product may round equal vectors differently.
                 scores = (vectors[here] * vector).sum(axis=1)
                 top = np.lexsort((ids[here], -scores))[:k]
-                found += [(query, i, s) for i, s in zip(ids[here][top], scores[top])]
+                found += zip([query] * len(top), ids[here][top], scores[top])
         columns = list(zip(*found)) if found else [[], [], []]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
 

@@ -1,6 +1,7 @@
 """Pages, conversations and vectors, with odd rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,44 @@ def test_equal_vectors_come_in_order_of_id(spark, n):
     assert [r["vec_id"] for r in found] == same[:20] and len({r["score"] for r in found}) == 1
 
 
+@pytest.mark.parametrize("scale", [1.0, 1e200, 1e-170])
+def test_search_of_a_part_against_all_its_pairs(scale):
+    """Equal vectors, repeated ids and sums that overflow or vanish give the same hits as
+    scoring every pair that the orders of the pivots select."""
+    pick = np.random.default_rng(3)
+    n, k, pivot = 2600, 20, 5
+    vectors = pick.normal(size=(n, 24)) * scale
+    vectors[100:160] = vectors[7]
+    ids = pick.permutation(n)
+    ids[:50] = ids[50:100]
+    ranks = np.argsort(pick.random((n, 32)), axis=1).astype(np.uint8)
+
+    def part(rows):
+        columns = {"id": ids[rows], "vector": pa.array(vectors[rows].tolist()), "ranks": pa.array([r.tobytes() for r in ranks[rows]], pa.binary())}
+        return pa.table(columns | {"pivot": np.full(len(ids[rows]), pivot)})
+
+    asked = np.flatnonzero(ranks[:, pivot] < 3)[:40]
+    expected = []
+    by_id = np.argsort(ids, kind="stable")
+    for q in asked[np.argsort(ids[asked], kind="stable")]:
+        nearer = ranks[q] < ranks[q, pivot]
+        here = [i for i in by_id if ids[i] != ids[q] and not (ranks[i][nearer] < neighbours.POSTED).any()]
+        footrule = [np.abs(ranks[i].astype(int) - ranks[q]).sum() for i in here]
+        here = np.array(here)[np.argsort(footrule, kind="stable")[: neighbours.RERANKED_LEAST]]
+        scores = (vectors[here] * vectors[q]).sum(axis=1)
+        expected += [(ids[q], ids[here[i]], scores[i]) for i in np.lexsort((ids[here], -scores))[:k]]
+    found = neighbours._search_part(k)(part(asked), part(np.arange(n)))
+    assert np.array_equal(np.column_stack([found[c] for c in found.column_names]), np.array(expected, float), equal_nan=True)
+
+
+def test_few_products_can_lead():
+    products = np.random.default_rng(4).normal(size=5000)
+    products[:30] = 9.0
+    products[30] = 9.0 - 1e-13
+    kept = neighbours._may_lead(products, 1e-12, 20)
+    assert kept[:31].all() and kept.sum() == 31
+
+
 def test_few_and_no_vectors(spark):
     few = vectors(spark, [(0, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 1.0], 0)])
     assert [r["vec_id"] for r in neighbours.nearest(few, F.col("id") == 0).orderBy("rank").collect()] == [2, 1]
