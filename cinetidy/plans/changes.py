@@ -35,23 +35,26 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     Null keys equal each other. Rows can differ although no column does, when values
     changed places; ``changed_columns`` is empty then."""
 
-    def digest(*names: str) -> Column:
+    def digest(name: str) -> Column:
         # A list as JSON, since digests of lists pass over nulls in them; and null is flagged.
-        values = [F.to_json(c) if isinstance(old.schema[c].dataType, ArrayType) else F.col(c) for c in names]
-        return F.xxhash64(*values, *map(F.isnull, names)).bitwiseAND(_DIGEST_MASK)
+        value = F.to_json(name) if isinstance(old.schema[name].dataType, ArrayType) else F.col(name)
+        return F.xxhash64(value, F.isnull(name)).bitwiseAND(_DIGEST_MASK)
 
+    # Rows of one key are equal in it, so only the other columns are summed up.
+    digests = {c: f"_{i}" for i, c in enumerate(old.columns) if c not in keys}
     sides = [
-        df.select(*keys, digest(*old.columns).alias("_row"), F.array(*map(digest, old.columns)).alias("_each"), F.lit(sign).alias("_sign"))
+        df.select(*keys, *(digest(c).alias(name) for c, name in digests.items()), F.lit(sign).alias("_sign"))
+        .withColumn("_row", F.xxhash64(*keys, *digests.values()).bitwiseAND(_DIGEST_MASK))
         for df, sign in ((old, -1), (new, 1))
     ]
-    differences = [F.sum(F.col("_sign") * F.col("_each")[i]).alias(f"_{i}") for i in range(len(old.columns))]
     summed = sides[0].unionByName(sides[1]).groupBy(*keys).agg(
         F.count_if(F.col("_sign") == -1).alias("n_old"), F.count_if(F.col("_sign") == 1).alias("n_new"),
-        F.sum(F.col("_sign") * F.col("_row")).alias("_rows"), *differences,
+        *(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in ("_row", *digests.values())),
     )
-    columns = F.sort_array(F.array_compact(F.array(*(F.when(F.col(f"_{i}") != 0, c) for i, c in enumerate(old.columns)))))
+    differs = {c: F.col(digests[c]) != 0 if c in digests else F.col("n_old") != F.col("n_new") for c in old.columns}
+    columns = F.sort_array(F.array_compact(F.array(*(F.when(differs[c], c) for c in old.columns))))
     change = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("changed")
-    return summed.where((F.col("_rows") != 0) | (F.col("n_old") != F.col("n_new"))).select(
+    return summed.where((F.col("_row") != 0) | (F.col("n_old") != F.col("n_new"))).select(
         *keys, change.alias("change"), "n_old", "n_new", F.when(change == "changed", columns).alias("changed_columns")
     )
 

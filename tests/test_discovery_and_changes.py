@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinetidy.plans import changes, discovery
 from cinetidy.plans.catalog import load_catalog
@@ -91,6 +92,24 @@ def test_changes_of_random_tables(spark):
     assert changes.changed_rows(frames[0], frames[0], ["k", "ordering"]).count() == 0
 
 
+def test_changes_of_lists_and_of_tables_with_only_a_key(spark):
+    lists = [None, [], [None], [""], ["x"], ["x", None], [None, "x"], ["x", ""], ["xy"], ["x", "y"], ["y", "x"]]
+    pairs = [(a, b) for a in lists for b in lists]
+    old, new = (spark.createDataFrame([(i, pair[side]) for i, pair in enumerate(pairs)], "k int, w array<string>") for side in (0, 1))
+    got = {r["k"]: r["changed_columns"] for r in changes.changed_rows(old, new, ["k"]).collect()}
+    assert got == {i: ["w"] for i, (a, b) in enumerate(pairs) if a != b}
+    old, new = (spark.createDataFrame([(k,) for k in keys], "k string") for keys in (["a", "b", "b", None], ["b", None, None, "c"]))
+    got = {tuple(r) for r in changes.changed_rows(old, new, ["k"]).withColumn("changed_columns", F.array_join("changed_columns", ",")).collect()}
+    assert got == {("a", "removed", 1, 0, None), ("b", "changed", 2, 1, "k"), (None, "changed", 1, 2, "k"), ("c", "added", 0, 1, None)}
+
+
+def test_comparison_moves_a_digest_for_each_column_outside_the_key(spark):
+    df = spark.createDataFrame([(1, 2, "x", ["y"])], "k int, ordering int, v string, w array<string>")
+    plan = changes.changed_rows(df, df, ["k", "ordering"])._jdf.queryExecution().optimizedPlan()
+    aggregate = next(line for line in plan.toString().splitlines() if "Aggregate" in line)
+    assert aggregate.count("sum(") == 3  # of v, of w and of whole rows
+
+
 def test_equal_catalogues_have_no_changes(spark, data_root, scratch):
     load_catalog(spark, f"{data_root}/odd", scratch)
     assert changes.catalog_changes_between(spark, scratch, scratch).count() == 0
