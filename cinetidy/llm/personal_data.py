Personal data: pass quickly over places where no match can begin

Symptom: the query personal_data took 568 task seconds per GB of documents, nearly all in one stage that reads the texts with eight patterns.
Evidence: timed one by one over 51,282 documents, the pattern for names took 19.0 s, e-mail addresses 7.3 s and IP addresses 4.6 s, of about 40 s for all. Most places were tested for what stands before them, and every word was tried against 177 first names in turn.
Fix: patterns first look for a character that a match can begin with, first names are grouped by their first letter, and texts without an @ are not searched for e-mail addresses. Matches are the same.
Effect: at 0.6 GB of input CPU 1170 -> 454 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 90 -> 31 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 9736 -> 2508 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.12 GB, longest task 220 -> 65 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 558 -> 324 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 40 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -21,6 +21,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -31,7 +33,7 @@ from cinetidy.llm.shared import read_table, running, saved, sha256_of, span_list
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Common first names of several languages.
-FIRST_NAMES = "|".join("""
+_FIRST_NAMES = """
 Ahmed Aisha Alejandro Alexander Alice Amelia Amir Ana Andrea Andrew Anita Anna Anne Anthony Antonio Arthur Ayşe
 Barbara Ben Bernd Björn Brian Carlos Carmen Caroline Catherine Charles Charlotte Chen Chloé Christian Christine Claire Claudia
 Daniel David Deborah Diego Dimitri Dieter Dorothy Edward Elena Élise Elizabeth Emily Emma Eric Ernst Eva Fatima Fernando
@@ -42,7 +44,9 @@ Luis Łukasz Manuel Margaret Maria María Marie Mark Markus Martin Mary Matthew
 Monika Nancy Natalia Nicolas Nicole Nina Noah Olga Oliver Olivia Pablo Patricia Patrick Paul Pedro Peter Petra Philippe Pierre
 Priya Rachel Rafael Ravi Rebecca Richard Robert Rosa Ruth Samuel Sandra Sara Sarah Sebastian Sofia Søren Stefan Stephen Susan
 Sven Theresa Thomas Ursula Uwe Wei Werner William Wolfgang Yuki Yusuf Zoë
-""".split())
+""".split()
+#: The names by their first letter, so that a word is not tried against all of them.
+FIRST_NAMES = "|".join(f"{letter}(?:{'|'.join(name[1:] for name in names)})" for letter, names in groupby(sorted(_FIRST_NAMES, key=itemgetter(0)), itemgetter(0)))
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra|Señor|Señora|Don|Doña"
 #: A capitalised word in any letters, with parts like O' and a hyphen.
 _CAPITALISED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}?[\p{L}\p{M}]++)*+"
@@ -52,7 +56,7 @@ _CAPITALISED = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}?[\p{L}\p{M}]++)*+"
 class Kind:
     """``pattern`` proposes spans. ``form`` is the expression a well-formed value matches,
     ``known`` one for values with a listed part, such as a first name. Values with fewer
-    or more digits than allowed are no proposals."""
+    or more digits than allowed are no proposals. Texts without ``sign`` hold no match."""
 
     name: str
     pattern: str
@@ -61,10 +65,12 @@ class Kind:
     digits: tuple[int, int] = (0, 1 << 30)
     luhn: bool = False
     always: bool = False
+    sign: str = ""
 
 
 #: Java expressions. Where a match can only begin where a run of its first characters
 #: begins, or where the last match ended, that is stated, so that long runs are read once.
+#: Each first looks for a character that a match can begin with, as most begin with none.
 KINDS = (
     Kind(
         "email",
@@ -72,23 +78,24 @@ KINDS = (
         r"^[A-Za-z0-9].*\.[A-Za-z]{2,}$",
         r"(?i)@(?:[a-z0-9-]+\.)*(?:mail|post|gmail|outlook|yahoo|proton)[a-z0-9-]*\.",
         always=True,
+        sign="@",
     ),
     Kind(
         "ip",
-        r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+        r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         r"^(?!0|127\.|255\.)",
         r"^(?:10|172|192)\.",
         always=True,
     ),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", r"^[3-6]", r"^(?:4|5[1-5]|3[47]|6011)", digits=(13, 19), luhn=True, always=True),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"^\+[1-9]", r"^\+(?:1|3[0-9]|4[0-9]|5[1-8]|6[0-6]|7|8[1-6]|9[0-58])", digits=(9, 15), always=True),
-    Kind("local_phone", r"(?<![0-9+().-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-. ][0-9]{4}(?![0-9-])", r"^\(?[2-9]", r"^\(?(?:800|888|877)"),
-    Kind("tax_number", r"(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9.-])", r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)", r"^$"),
-    Kind("bank_account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b", r"^[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4} ?[0-9]{4}", r"^(?:AT|BE|CH|DE|ES|FR|GB|IT|NL|PL)"),
+    Kind("local_phone", r"(?=[0-9(])(?<![0-9+().-])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-. ][0-9]{4}(?![0-9-])", r"^\(?[2-9]", r"^\(?(?:800|888|877)"),
+    Kind("tax_number", r"(?=[0-9])(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9.-])", r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)", r"^$"),
+    Kind("bank_account", r"(?=[A-Z])\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b", r"^[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4} ?[0-9]{4}", r"^(?:AT|BE|CH|DE|ES|FR|GB|IT|NL|PL)"),
     Kind(
         "name",
         # Capitalised words alone are mostly places, titles or, in German, nouns.
-        rf"(?<![\p{{L}}\p{{M}}0-9'’-])(?:(?:{TITLES})\.? {_CAPITALISED}|(?:{FIRST_NAMES})(?:-{_CAPITALISED})? {_CAPITALISED})(?: {_CAPITALISED})?",
+        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}0-9'’-])(?:(?:{TITLES})\.? {_CAPITALISED}|(?:{FIRST_NAMES})(?:-{_CAPITALISED})? {_CAPITALISED})(?: {_CAPITALISED})?",
         r"^[^ ]{2,} [^ ]{2,}",
         rf"(?:^| )(?:{FIRST_NAMES})[ -]",
     ),
@@ -122,6 +129,8 @@ def _proposals(text: Column, kind: Kind) -> Column:
     """All valid matches of one kind with their votes and features. The gaps between the
     matches give their positions and what stands around them."""
 
+    text = F.when(text.contains(kind.sign), text).otherwise("") if kind.sign else text
+
     def placed(parts: Column) -> Column:
         """Positions are running sums, so many matches take little more than linear time."""
         found, gaps, n = parts["found"], parts["gaps"], F.size(parts["found"])
